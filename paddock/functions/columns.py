@@ -48,7 +48,7 @@ def race_day(date: str | Column) -> Column:
     m = F.regexp_extract(d, _DAY, 2)
     dd = F.regexp_extract(d, _DAY, 3)
     text = F.concat_ws("-", y, m, dd)
-    return F.when(d.rlike(_DAY), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(d.rlike(_DAY), F.try_to_date(text, "yyyy-M-d"))
 
 
 def position_number(position: str | Column) -> Column:

@@ -161,11 +161,14 @@ def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str,
     if partition_col is None:
         _write(staged, path, None, "overwrite")
     else:
-        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        prefix = f"{partition_col}="
+        present = {d[len(prefix):] for d in storage.list_dirs(spark, staging)
+                   if d.startswith(prefix)}
         if present:
             _write(staged, path, partition_col, "overwrite", dynamic=True)
         for value in touched or []:
-            if value not in present:
+            shown = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+            if shown not in present:
                 storage.delete(spark, _partition_dir(path, partition_col, value))
     storage.delete(spark, staging)
 

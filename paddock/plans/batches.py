@@ -43,7 +43,7 @@ SEASON = "race_year"
 
 def ingest_batch(source: RawSource, warehouse: Warehouse, file_date: str,
                  entities: tuple[Entity, ...] = ENTITIES,
-                 loaded_at: str | None = None) -> DataFrame:
+                 loaded_at: str | None = None, summarize: bool = True) -> DataFrame | None:
     """Load every entity of delivery ``file_date``; one summary row each.
 
     Summary: ``table_name``, ``rows_in_delivery`` (raw rows, repeats
@@ -54,10 +54,12 @@ def ingest_batch(source: RawSource, warehouse: Warehouse, file_date: str,
         raise MissingEntityError(f"delivery {file_date} lacks {missing}; nothing was loaded")
     summary = []
     for e in entities:
-        delivered = source.delivery(e, file_date).count()
+        delivered = source.delivery(e, file_date).count() if summarize else None
         load_entity(source, e, file_date, warehouse, loaded_at=loaded_at)
-        after = warehouse.processed(e.name).count()
-        summary.append((e.name, delivered, after))
+        if summarize:
+            summary.append((e.name, delivered, warehouse.processed(e.name).count()))
+    if not summarize:
+        return None
     return warehouse.spark.createDataFrame(
         summary, "table_name string, rows_in_delivery bigint, rows_after bigint")
 
@@ -155,16 +157,25 @@ def process_batch(source: RawSource, warehouse: Warehouse, file_date: str,
     """
     done = completed_steps(warehouse) if resume else set()
     if (file_date, "ingest") not in done:
-        ingest_batch(source, warehouse, file_date, loaded_at=loaded_at)
+        ingest_batch(source, warehouse, file_date, loaded_at=loaded_at, summarize=False)
         record_step(warehouse, file_date, "ingest")
-    if stop_after == "ingest":
-        return table_counts(warehouse)
-    if (file_date, "publish") not in done:
+    if stop_after != "ingest" and (file_date, "publish") not in done:
         publish(warehouse, file_date, created_at=loaded_at)
         record_step(warehouse, file_date, "publish")
     return table_counts(warehouse)
 
 
+def _process(source: RawSource, warehouse: Warehouse, file_date: str,
+             stop_after: str | None, loaded_at: str | None) -> None:
+    done = completed_steps(warehouse)
+    if (file_date, "ingest") not in done:
+        ingest_batch(source, warehouse, file_date, loaded_at=loaded_at, summarize=False)
+        record_step(warehouse, file_date, "ingest")
+    if stop_after != "ingest" and (file_date, "publish") not in done:
+        publish(warehouse, file_date, created_at=loaded_at)
+        record_step(warehouse, file_date, "publish")
+
+
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """Row count of every processed and presentation table."""
     rows = [(e.name, warehouse.row_count(warehouse.processed_path(e.name))) for e in ENTITIES]
@@ -214,7 +225,7 @@ def backfill(source: RawSource, warehouse: Warehouse, start: str, end: str,
     plan = weekly_schedule(warehouse.spark, source, start, end)
     for i, d in enumerate(plan, start=1):
         stop = "ingest" if stop_before_publish_of == i else None
-        process_batch(source, warehouse, d, resume=True, stop_after=stop, loaded_at=loaded_at)
+        _process(source, warehouse, d, stop, loaded_at)
         if stop:
             break
     rows = [(d, i) for i, d in enumerate(plan, start=1)]

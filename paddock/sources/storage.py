@@ -59,3 +59,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     return bool(fs.rename(s, d))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the visible files directly under ``path`` (sorted)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for s in fs.listStatus(p):
+        name = str(s.getPath().getName())
+        if s.isFile() and not name.startswith(("_", ".")):
+            out.append(str(s.getPath()))
+    return sorted(out)
