@@ -110,20 +110,30 @@ def conform_to_table(df: DataFrame, target: StructType, partition_col: str | Non
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
-def validate_keys(source: DataFrame, keys: Sequence[str], order: str = "file_date") -> None:
-    """Raise when a key is NULL or one key has two different rows per ``order``."""
-    groups = source.distinct().groupBy(*keys, order).count()
+def validate_keys(source: DataFrame, keys: Sequence[str], order: str = "file_date",
+                  partition_col: str | None = None) -> list | None:
+    """Raise when a key is NULL or one key has two different rows per ``order``.
+
+    With ``partition_col`` the same single aggregation also returns the
+    distinct partition values of the source, so validating and finding the
+    touched partitions cost one job.
+    """
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    row = groups.agg(
-        F.count_if(any_null).alias("null_keys"),
-        F.count_if(F.col("count") > 1).alias("conflicting_keys"),
-    ).first()
+    per_key = source.distinct().groupBy(*keys, order).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *([F.collect_set(partition_col).alias("_parts")] if partition_col else []))
+    totals = [F.count_if(any_null).alias("null_keys"),
+              F.count_if(F.col("_rows") > 1).alias("conflicting_keys")]
+    if partition_col:
+        totals.append(F.array_distinct(F.flatten(F.collect_list("_parts"))).alias("parts"))
+    row = per_key.agg(*totals).first()
     if row["null_keys"] or row["conflicting_keys"]:
         raise UpsertKeyError(
             f"upsert source has {row['null_keys']} NULL key(s) and "
             f"{row['conflicting_keys']} conflicting key(s) on {list(keys)}")
+    return list(row["parts"] or []) if partition_col else None
 
 
 def _latest(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str | None = None) -> DataFrame:
@@ -188,7 +198,7 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
     target need not be searched for them.
     """
     spark = source.sparkSession
-    validate_keys(source, keys, order)
+    source_parts = validate_keys(source, keys, order, partition_col)
     src = _latest(source.distinct(), keys, order)
     if not table_exists(spark, path):
         _write(src, path, partition_col, "overwrite")
@@ -196,12 +206,12 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
     target = read_table(spark, path, src.schema).select(*src.columns)
     touched = None
     if partition_col:
-        parts = src.select(partition_col)
+        touched = list(source_parts)
         if not partition_follows_key:
             moved = (target.join(src.select(*keys).distinct(), list(keys), "left_semi")
-                     .select(partition_col))
-            parts = parts.unionByName(moved)
-        touched = [r[0] for r in parts.distinct().collect()]
+                     .select(partition_col).distinct())
+            touched = sorted(set(touched) | {r[0] for r in moved.collect()},
+                             key=lambda v: (v is None, v))
         target = target.where(F.col(partition_col).isin(touched))
     merged = _latest(
         target.withColumn("_from_source", F.lit(0))
@@ -212,12 +222,15 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
 
 
 def replace_groups(source: DataFrame, path: str, group_cols: Sequence[str],
-                   partition_col: str | None = None, groups: DataFrame | None = None) -> None:
+                   partition_col: str | None = None, groups: DataFrame | None = None,
+                   partitions: list | None = None) -> None:
     """Every group present in ``source`` (or listed in ``groups``) replaces all
     target rows of that group; other groups keep their rows.
 
     Listing a group in ``groups`` that has no source rows removes it, so a
-    recomputed group that shrank keeps no stale rows.
+    recomputed group that shrank keeps no stale rows.  ``partitions`` may
+    name the partitions the groups live in, before and after, when the
+    caller already knows them; otherwise they are looked up.
     """
     spark = source.sparkSession
     if groups is None:
@@ -228,9 +241,11 @@ def replace_groups(source: DataFrame, path: str, group_cols: Sequence[str],
     target = read_table(spark, path, source.schema).select(*source.columns)
     touched = None
     if partition_col:
-        parts = source.select(partition_col).unionByName(
-            _join_null_safe(target, groups, group_cols, "left_semi").select(partition_col))
-        touched = [r[0] for r in parts.distinct().collect()]
+        if partitions is None:
+            parts = source.select(partition_col).unionByName(
+                _join_null_safe(target, groups, group_cols, "left_semi").select(partition_col))
+            partitions = [r[0] for r in parts.distinct().collect()]
+        touched = list(partitions)
         target = target.where(F.col(partition_col).isin(touched))
     kept = _join_null_safe(target, groups, group_cols, "left_anti")
     _replace_partitions(spark, kept.unionByName(source), path, partition_col, touched)

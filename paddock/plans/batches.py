@@ -64,10 +64,6 @@ def ingest_batch(source: RawSource, warehouse: Warehouse, file_date: str,
         summary, "table_name string, rows_in_delivery bigint, rows_after bigint")
 
 
-def _seasons_of(df: DataFrame) -> list:
-    return [r[0] for r in df.select(SEASON).distinct().collect()]
-
-
 def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None) -> bool:
     """Refresh the presentation tables for delivery ``file_date``.
 
@@ -81,24 +77,25 @@ def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None)
     spark = warehouse.spark
     results = warehouse.processed("results")
     touched = results.where(F.col("file_date") == file_date).select("race_id").distinct()
-    if touched.isEmpty():
-        return False
-    touched_results = results.join(touched, "race_id", "left_semi")
-    rebuilt = join_race_results(
-        touched_results,
-        warehouse.processed("races"),
-        warehouse.processed("circuits"),
-        warehouse.processed("drivers"),
-        warehouse.processed("constructors"),
-        created_at,
-    )
+    races = warehouse.processed("races")
     rr_path = warehouse.presentation_path("race_results")
-    seasons = set(_seasons_of(warehouse.processed("races").join(touched, "race_id", "left_semi")))
+    # seasons of the touched races now, and where their published rows sit
+    years = touched.join(races.select("race_id", SEASON), "race_id", "left").select(
+        F.lit(True).alias("_touched"), SEASON)
     if table_exists(spark, rr_path):
         old = read_table(spark, rr_path).join(touched, "race_id", "left_semi")
-        seasons |= set(_seasons_of(old))
-    replace_groups(rebuilt, rr_path, ["race_id"], partition_col=SEASON, groups=touched)
-    refresh_standings(warehouse, sorted(s for s in seasons if s is not None))
+        years = years.unionByName(old.select(F.lit(False).alias("_touched"), SEASON))
+    found = years.distinct().collect()
+    if not any(r["_touched"] for r in found):
+        return False
+    seasons = sorted({r[SEASON] for r in found if r[SEASON] is not None})
+    rebuilt = join_race_results(
+        results.join(touched, "race_id", "left_semi"), races,
+        warehouse.processed("circuits"), warehouse.processed("drivers"),
+        warehouse.processed("constructors"), created_at)
+    replace_groups(rebuilt, rr_path, ["race_id"], partition_col=SEASON, groups=touched,
+                   partitions=seasons)
+    refresh_standings(warehouse, seasons)
     return True
 
 
@@ -114,7 +111,7 @@ def refresh_standings(warehouse: Warehouse, seasons: list) -> None:
                        ("constructor_standings", CONSTRUCTOR_STANDINGS_KEYS)):
         table = standings(rr, keys)
         replace_groups(table, warehouse.presentation_path(name), [SEASON],
-                       partition_col=SEASON, groups=season_df)
+                       partition_col=SEASON, groups=season_df, partitions=seasons)
 
 
 def presentation(warehouse: Warehouse, name: str) -> DataFrame:
@@ -166,8 +163,8 @@ def process_batch(source: RawSource, warehouse: Warehouse, file_date: str,
 
 
 def _process(source: RawSource, warehouse: Warehouse, file_date: str,
-             stop_after: str | None, loaded_at: str | None) -> None:
-    done = completed_steps(warehouse)
+             stop_after: str | None, loaded_at: str | None,
+             done: set[tuple[str, str]]) -> None:
     if (file_date, "ingest") not in done:
         ingest_batch(source, warehouse, file_date, loaded_at=loaded_at, summarize=False)
         record_step(warehouse, file_date, "ingest")
@@ -223,9 +220,10 @@ def backfill(source: RawSource, warehouse: Warehouse, start: str, end: str,
     ``stop_before_publish_of`` = n stops after the n-th delivery's ingest.
     """
     plan = weekly_schedule(warehouse.spark, source, start, end)
+    done = completed_steps(warehouse)
     for i, d in enumerate(plan, start=1):
         stop = "ingest" if stop_before_publish_of == i else None
-        _process(source, warehouse, d, stop, loaded_at)
+        _process(source, warehouse, d, stop, loaded_at, done)
         if stop:
             break
     rows = [(d, i) for i, d in enumerate(plan, start=1)]

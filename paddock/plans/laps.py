@@ -152,3 +152,97 @@ def results_laps_check(results: DataFrame, laps: DataFrame) -> DataFrame:
             .select("result_id", *CAR, F.col("laps").alias("result_laps"),
                     F.coalesce("timed_laps", F.lit(0)).cast("bigint").alias("timed_laps"))
             .where(~F.col("result_laps").eqNullSafe(F.col("timed_laps"))))
+
+
+# Reference SQL (DuckDB, over the landing tables as views) stating what each
+# lap job returns; the test suite compares the Spark jobs with it.
+CURRENT_LAPS_SQL = """
+laps AS (
+  SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds
+  FROM raw_lap_times
+  QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC) = 1),
+timed AS (SELECT * FROM laps WHERE milliseconds IS NOT NULL)"""
+
+CUMULATIVE_SQL = CURRENT_LAPS_SQL + """,
+cum AS (
+  SELECT race_id, driver_id, lap, cumulative_ms FROM (
+    SELECT race_id, driver_id, lap,
+           sum(milliseconds::BIGINT) OVER w AS cumulative_ms, count(*) OVER w AS n
+    FROM timed WHERE lap >= 1
+    WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY lap
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+  WHERE n = lap),
+leaders AS (
+  SELECT race_id, lap, driver_id, cumulative_ms FROM cum
+  QUALIFY row_number() OVER (PARTITION BY race_id, lap ORDER BY cumulative_ms, driver_id) = 1)"""
+
+SLOW_LAPS_SQL = "WITH " + CURRENT_LAPS_SQL + """,
+m AS (SELECT race_id, driver_id, median(milliseconds) AS median_ms FROM timed GROUP BY ALL)
+SELECT t.race_id, t.driver_id, t.lap, t.milliseconds, m.median_ms::DOUBLE AS median_ms
+FROM timed t JOIN m USING (race_id, driver_id)
+WHERE t.milliseconds > 1.5 * m.median_ms"""
+
+LAP_LEADERS_SQL = "WITH " + CUMULATIVE_SQL + """
+SELECT race_id, lap, driver_id, cumulative_ms FROM leaders"""
+
+LAPS_LED_SQL = "WITH " + CUMULATIVE_SQL + """
+SELECT race_id, driver_id, count(*) AS laps_led, min(lap) AS first_lap_led
+FROM leaders GROUP BY race_id, driver_id"""
+
+GAP_TO_LEADER_SQL = "WITH " + CUMULATIVE_SQL + """
+SELECT c.race_id, c.driver_id, c.lap, c.cumulative_ms, c.cumulative_ms - l.cumulative_ms AS gap_ms
+FROM cum c JOIN leaders l USING (race_id, lap)"""
+
+FASTEST_LAP_PER_RACE_SQL = "WITH " + CURRENT_LAPS_SQL + """
+SELECT race_id, driver_id, lap, milliseconds FROM timed
+QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY milliseconds, driver_id, lap) = 1"""
+
+DRIVER_RACE_PACE_SQL = "WITH " + CURRENT_LAPS_SQL + """
+SELECT race_id, driver_id, count(*) AS timed_laps, min(milliseconds) AS best_ms,
+       avg(milliseconds) AS mean_ms, stddev_pop(milliseconds) AS stddev_ms
+FROM timed GROUP BY race_id, driver_id"""
+
+OVERTAKES_SQL = "WITH " + CURRENT_LAPS_SQL + """,
+p AS (
+  SELECT race_id, driver_id, lap, position,
+         lag(lap) OVER w AS prev_lap, lag(position) OVER w AS prev_pos
+  FROM laps WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY lap))
+SELECT race_id, driver_id,
+  sum(CASE WHEN prev_lap = lap - 1 AND position IS NOT NULL AND prev_pos IS NOT NULL
+           THEN greatest(prev_pos - position, 0) ELSE 0 END)::BIGINT AS places_gained,
+  sum(CASE WHEN prev_lap = lap - 1 AND position IS NOT NULL AND prev_pos IS NOT NULL
+           THEN greatest(position - prev_pos, 0) ELSE 0 END)::BIGINT AS places_lost
+FROM p GROUP BY race_id, driver_id"""
+
+_CURRENT_RACES_SQL = """
+races AS (
+  SELECT raceId AS race_id, year AS race_year, circuitId AS circuit_id FROM raw_races
+  QUALIFY row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) = 1)"""
+
+CIRCUIT_LAP_RECORDS_SQL = "WITH " + CURRENT_LAPS_SQL + "," + _CURRENT_RACES_SQL + """
+SELECT circuit_id, milliseconds, race_id, driver_id, lap, race_year
+FROM timed JOIN races USING (race_id)
+QUALIFY row_number() OVER (PARTITION BY circuit_id
+                           ORDER BY milliseconds, race_id, driver_id, lap) = 1"""
+
+FIRST_LAP_GAINS_SQL = "WITH " + CURRENT_LAPS_SQL + """,
+res AS (
+  SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, grid
+  FROM raw_results
+  QUALIFY row_number() OVER (PARTITION BY resultId ORDER BY file_date DESC) = 1)
+SELECT r.result_id, r.race_id, r.driver_id, r.grid, l.position AS after_lap_1,
+       r.grid - l.position AS gained
+FROM res r JOIN laps l ON l.race_id = r.race_id AND l.driver_id = r.driver_id
+WHERE r.grid > 0 AND l.lap = 1 AND l.position IS NOT NULL"""
+
+RESULTS_LAPS_CHECK_SQL = "WITH " + CURRENT_LAPS_SQL + """,
+res AS (
+  SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, laps
+  FROM raw_results
+  QUALIFY row_number() OVER (PARTITION BY resultId ORDER BY file_date DESC) = 1),
+per_car AS (SELECT race_id, driver_id, count(DISTINCT lap) AS timed_laps FROM laps GROUP BY ALL)
+SELECT r.result_id, r.race_id, r.driver_id, r.laps AS result_laps,
+       coalesce(p.timed_laps, 0) AS timed_laps
+FROM res r LEFT JOIN per_car p USING (race_id, driver_id)
+WHERE r.race_id IN (SELECT race_id FROM laps)
+  AND r.laps IS DISTINCT FROM coalesce(p.timed_laps, 0)"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.plans.current import CURRENT_PIT_STOPS_SQL, CURRENT_RACES_SQL, CURRENT_RESULTS_SQL
+
 
 def pit_stop_summary(pits: DataFrame) -> DataFrame:
     """Stops, total and fastest stationary time, last stop lap per race and car."""
@@ -52,3 +54,27 @@ def team_pit_median(pits: DataFrame, results: DataFrame, races: DataFrame) -> Da
         F.count(F.lit(1)).alias("stops"),
         F.median("milliseconds").cast("double").alias("median_ms"),
     )
+
+
+# Reference SQL (DuckDB over the landing tables) for the pit-stop jobs.
+PIT_STOP_SUMMARY_SQL = "WITH " + CURRENT_PIT_STOPS_SQL + """
+SELECT race_id, driver_id, count(*) AS stops, sum(milliseconds)::BIGINT AS total_ms,
+       min(milliseconds) AS fastest_ms, max(lap) AS last_lap
+FROM pits GROUP BY race_id, driver_id"""
+
+FASTEST_PIT_STOPS_SQL = "WITH " + CURRENT_PIT_STOPS_SQL + "," + CURRENT_RACES_SQL + """
+SELECT * FROM (
+  SELECT race_year, row_number() OVER (PARTITION BY race_year
+           ORDER BY milliseconds, race_id, driver_id, stop) AS rank,
+         race_id, driver_id, stop, milliseconds
+  FROM pits JOIN races USING (race_id) WHERE milliseconds IS NOT NULL)
+WHERE rank <= 10"""
+
+TEAM_PIT_MEDIAN_SQL = "WITH " + CURRENT_PIT_STOPS_SQL + "," + CURRENT_RACES_SQL + "," + \
+    CURRENT_RESULTS_SQL + """,
+teams AS (
+  SELECT race_id, driver_id, min(constructor_id) AS constructor_id FROM res
+  GROUP BY ALL HAVING count(DISTINCT constructor_id) = 1)
+SELECT race_year, constructor_id, count(*) AS stops, median(milliseconds)::DOUBLE AS median_ms
+FROM pits JOIN teams USING (race_id, driver_id) JOIN races USING (race_id)
+WHERE milliseconds IS NOT NULL GROUP BY race_year, constructor_id"""
