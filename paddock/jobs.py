@@ -27,9 +27,18 @@ from paddock.operators.tables import (
 from paddock.operators.versions import latest_versions
 from paddock.plans import batches, laps, pits, progress, qualifying, quality, seasons
 from paddock.plans.current import current
-from paddock.plans.ingest import catch_up, ingest_history, load_entity, processed_columns
+from paddock.plans.ingest import (
+    catch_up,
+    ingest_history,
+    load_entity,
+    processed_columns,
+    processed_table_sql,
+)
 from paddock.plans.marts import (
+    CONSTRUCTOR_STANDINGS_SQL,
     DRIVER_STANDINGS_KEYS,
+    DRIVER_STANDINGS_SQL,
+    RACE_RESULTS_SQL,
     constructor_standings,
     driver_standings,
     join_race_results,
@@ -314,7 +323,7 @@ def replace_result_races(spark: SparkSession, root: str) -> DataFrame:
     for d in _dates(source, (RESULTS,)):
         replace_groups(raw.where(F.col("file_date") == d).distinct(), path, ["raceId"],
                        partition_col="race_bucket")
-    cols = [f.name for f in RESULTS.raw_schema.fields] + ["file_date"]
+    cols = RESULTS.raw_columns + ["file_date"]
     return read_table(spark, path).select(*cols)
 
 
@@ -326,8 +335,8 @@ def lap_times_by_season(spark: SparkSession, root: str) -> DataFrame:
     path = wh.processed_path("lap_times_by_season")
     years = latest_versions(source.all(RACES), ["raceId"]).select(
         "raceId", F.col("year").alias(SEASON))
-    raw = source.all(LAP_TIMES).join(years, "raceId")
-    cols = [f.name for f in LAP_TIMES.raw_schema.fields] + ["file_date", SEASON]
+    raw = source.all(LAP_TIMES).join(years, "raceId", "left")
+    cols = LAP_TIMES.raw_columns + ["file_date", SEASON]
     for d in _dates(source, (LAP_TIMES,)):
         write_partition_overwrite(raw.where(F.col("file_date") == d).select(*cols).distinct(),
                                   path, SEASON)
@@ -563,3 +572,99 @@ def driver_championship(spark: SparkSession, root: str) -> DataFrame:
     return (batches.presentation(_published(spark, root), "driver_standings")
             .where(F.col("rank") == 1))
 
+
+
+# -- reference SQL (DuckDB over the landing tables as views) ------------------
+
+def as_of_sql(sql: str, upto: str) -> str:
+    """Rewrite reference SQL to see only deliveries up to ``upto``."""
+    import re
+    return re.sub(r"\b(raw_[a-z_]+)\b",
+                  lambda m: f"(SELECT * FROM {m.group(1)} WHERE file_date <= '{upto}')", sql)
+
+
+def _sql_dates() -> str:
+    return "(" + " UNION ".join(f"SELECT DISTINCT file_date FROM {e.raw_table}"
+                                for e in ENTITIES) + ")"
+
+
+AVAILABLE_BATCHES_SQL = f"""
+SELECT file_date, (file_date::DATE - dayofweek(file_date::DATE)::INTEGER) AS window_start
+FROM {_sql_dates()}"""
+
+BACKFILL_BATCHES_SQL = f"""
+SELECT file_date, row_number() OVER (ORDER BY file_date)::INTEGER AS seq
+FROM {_sql_dates()} WHERE file_date BETWEEN '2021-03-21' AND '2021-08-29'"""
+
+RESULTS_AS_OF_SQL = processed_table_sql(RESULTS, upto="2021-05-23")
+
+FULL_RELOAD_DRIVERS_SQL = (processed_table_sql(DRIVERS)
+                           + " AND file_date = (SELECT max(file_date) FROM raw_drivers)")
+
+UPSERT_PIT_STOPS_SQL = """
+SELECT raceId, driverId, stop, lap, time, duration, milliseconds, file_date FROM raw_pit_stops
+QUALIFY row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) = 1"""
+
+REPLACE_RESULT_RACES_SQL = """
+SELECT DISTINCT r.* FROM raw_results r
+JOIN (SELECT raceId, max(file_date) AS m FROM raw_results GROUP BY raceId) x
+  ON r.raceId = x.raceId AND r.file_date = x.m"""
+
+LAP_TIMES_BY_SEASON_SQL = """
+WITH y AS (SELECT raceId, year AS race_year FROM raw_races
+           QUALIFY row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) = 1),
+l AS (SELECT DISTINCT l.*, y.race_year FROM raw_lap_times l LEFT JOIN y USING (raceId)),
+m AS (SELECT race_year, max(file_date) AS m FROM l GROUP BY race_year)
+SELECT l.raceId, l.driverId, l.lap, l.position, l.time, l.milliseconds, l.file_date, l.race_year
+FROM l JOIN m ON l.race_year IS NOT DISTINCT FROM m.race_year AND l.file_date = m.m"""
+
+CONFORM_PIT_STOPS_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, stop, lap, time,
+       CASE WHEN regexp_full_match(trim(duration), '[0-9]+([.][0-9]+)?')
+            THEN TRY_CAST(trim(duration) AS FLOAT) END AS duration,
+       milliseconds, current_timestamp AS ingestion_timestamp, file_date
+FROM raw_pit_stops"""
+
+
+def _ingest_batch_sql(d: str) -> str:
+    parts = [f"SELECT '{e.name}' AS table_name, "
+             f"(SELECT count(*) FROM {e.raw_table} WHERE file_date = '{d}') AS rows_in_delivery, "
+             f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(e.raw_key)} FROM {e.raw_table} "
+             f"WHERE file_date <= '{d}')) AS rows_after" for e in ENTITIES]
+    return " UNION ALL ".join(parts)
+
+
+def _presentation_counts_sql(d: str) -> str:
+    return " UNION ALL ".join([
+        f"SELECT 'race_results' AS table_name, (SELECT count(*) FROM ({as_of_sql(RACE_RESULTS_SQL, d)})) AS rows_after",
+        f"SELECT 'driver_standings', (SELECT count(*) FROM ({as_of_sql(DRIVER_STANDINGS_SQL, d)}))",
+        f"SELECT 'constructor_standings', (SELECT count(*) FROM ({as_of_sql(CONSTRUCTOR_STANDINGS_SQL, d)}))",
+    ])
+
+
+def _process_batch_sql(d: str) -> str:
+    processed = " UNION ALL ".join(
+        f"SELECT '{e.name}' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT "
+        f"{', '.join(e.raw_key)} FROM {e.raw_table} WHERE file_date <= '{d}')) AS rows_after"
+        for e in ENTITIES)
+    return processed + " UNION ALL " + _presentation_counts_sql(d)
+
+
+INGEST_BATCH_SQL = _ingest_batch_sql("2021-04-18")
+PUBLISH_BATCH_SQL = _presentation_counts_sql("2021-05-09")
+PROCESS_BATCH_SQL = _process_batch_sql("2021-06-06")
+
+STANDINGS_MOVERS_SQL = f"""
+WITH a AS ({as_of_sql(DRIVER_STANDINGS_SQL, "2021-06-06")}),
+b AS ({as_of_sql(DRIVER_STANDINGS_SQL, "2021-05-23")})
+SELECT coalesce(a.race_year, b.race_year) AS race_year,
+       coalesce(a.driver_name, b.driver_name) AS driver_name,
+       coalesce(a.driver_nationality, b.driver_nationality) AS driver_nationality,
+       coalesce(a.team, b.team) AS team,
+       b.rank AS rank_before, b.total_points AS points_before,
+       a.rank AS rank_after, a.total_points AS points_after
+FROM a FULL JOIN b ON a.race_year IS NOT DISTINCT FROM b.race_year
+  AND a.driver_name IS NOT DISTINCT FROM b.driver_name
+  AND a.driver_nationality IS NOT DISTINCT FROM b.driver_nationality
+  AND a.team IS NOT DISTINCT FROM b.team
+WHERE a.rank IS DISTINCT FROM b.rank OR a.total_points IS DISTINCT FROM b.total_points"""

@@ -74,3 +74,48 @@ def ingest_history(source: RawSource, entity: Entity, warehouse: Warehouse,
     for d in sorted(dates):
         load_entity(source, entity, d, warehouse, mode, loaded_at)
     return warehouse.processed(entity.name).select(*processed_columns(entity))
+
+
+# Reference SQL (DuckDB over the landing tables): the processed tables after
+# every delivery was loaded in date order.
+_DECIMAL = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            "THEN TRY_CAST(trim({c}) AS FLOAT) END")
+_PLAIN = ("CASE WHEN regexp_full_match(trim({c}), '[0-9]+([.][0-9]+)?') "
+          "THEN TRY_CAST(trim({c}) AS FLOAT) END")
+
+_PROCESSED_SELECT = {
+    "circuits": "circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country, "
+                "lat AS latitude, lon AS longitude, alt AS altitude",
+    "races": "raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name, "
+             "try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') AS race_timestamp",
+    "constructors": "constructorId AS constructor_id, constructorRef AS constructor_ref, name, "
+                    "nationality",
+    "drivers": "driverId AS driver_id, driverRef AS driver_ref, number, code, "
+               "name.forename || ' ' || name.surname AS name, dob, nationality",
+    "results": "resultId AS result_id, raceId AS race_id, driverId AS driver_id, "
+               "constructorId AS constructor_id, number, grid, position, "
+               "positionText AS position_text, positionOrder AS position_order, points, laps, "
+               "time, milliseconds, fastestLap AS fastest_lap, rank, "
+               "fastestLapTime AS fastest_lap_time, "
+               + _DECIMAL.format(c="fastestLapSpeed") + " AS fastest_lap_speed",
+    "pit_stops": "raceId AS race_id, driverId AS driver_id, stop, lap, time, "
+                 + _PLAIN.format(c="duration") + " AS duration, milliseconds",
+    "lap_times": "raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds",
+    "qualifying": "qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, "
+                  "constructorId AS constructor_id, number, position, q1, q2, q3",
+}
+
+
+def processed_table_sql(entity: Entity, upto: str | None = None,
+                        only: str | None = None) -> str:
+    """Reference SQL for a processed table after the deliveries up to ``upto``
+    (or, with ``only``, for one delivery's snapshot)."""
+    where = ""
+    if upto:
+        where = f"WHERE file_date <= '{upto}'"
+    if only:
+        where = f"WHERE file_date = '{only}'"
+    keys = ", ".join(entity.raw_key)
+    return (f"SELECT {_PROCESSED_SELECT[entity.name]}, current_timestamp AS ingestion_timestamp, "
+            f"file_date FROM {entity.raw_table} {where} "
+            f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY file_date DESC) = 1")

@@ -147,3 +147,72 @@ def driver_standings(race_results: DataFrame) -> DataFrame:
 
 def constructor_standings(race_results: DataFrame) -> DataFrame:
     return standings(race_results, CONSTRUCTOR_STANDINGS_KEYS)
+
+
+# Reference SQL (DuckDB over the landing tables) for the published tables.
+def _as_of_join(alias: str, table: str, key: str, left_key: str) -> str:
+    return (f"JOIN (SELECT DISTINCT * FROM {table}) {alias} ON {alias}.{key} = {left_key} "
+            f"AND {alias}.file_date <= x.published_at")
+
+
+RACE_RESULTS_SQL = """
+WITH res AS (SELECT * FROM raw_results
+             QUALIFY row_number() OVER (PARTITION BY resultId ORDER BY file_date DESC) = 1),
+pub AS (SELECT raceId, max(file_date) AS published_at FROM raw_results GROUP BY raceId),
+x AS (SELECT res.*, pub.published_at FROM res JOIN pub USING (raceId)),
+xr AS (SELECT x.*, ra.year AS race_year, ra.name AS race_name,
+              try_strptime(ra.date || ' ' || ra.time, '%Y-%m-%d %H:%M:%S') AS race_date,
+              ra.circuitId AS race_circuit
+       FROM x """ + _as_of_join("ra", "raw_races", "raceId", "x.raceId") + """
+       QUALIFY row_number() OVER (PARTITION BY x.resultId ORDER BY ra.file_date DESC) = 1),
+xc AS (SELECT x.*, c.location AS circuit_location
+       FROM xr x """ + _as_of_join("c", "raw_circuits", "circuitId", "x.race_circuit") + """
+       QUALIFY row_number() OVER (PARTITION BY x.resultId ORDER BY c.file_date DESC) = 1),
+xd AS (SELECT x.*, d.name.forename || ' ' || d.name.surname AS driver_name,
+              d.number AS driver_number, d.nationality AS driver_nationality
+       FROM xc x """ + _as_of_join("d", "raw_drivers", "driverId", "x.driverId") + """
+       QUALIFY row_number() OVER (PARTITION BY x.resultId ORDER BY d.file_date DESC) = 1),
+xt AS (SELECT x.*, t.name AS team
+       FROM xd x """ + _as_of_join("t", "raw_constructors", "constructorId", "x.constructorId") + """
+       QUALIFY row_number() OVER (PARTITION BY x.resultId ORDER BY t.file_date DESC) = 1)
+SELECT raceId AS race_id, race_year, race_name, race_date, circuit_location, driver_name,
+       driver_number, driver_nationality, team, grid, fastestLap AS fastest_lap,
+       fastestLapTime AS fastest_lap_time, time AS race_time, points, position, file_date,
+       current_timestamp AS created_date
+FROM xt"""
+
+_STANDINGS_SQL = """
+SELECT {keys}, sum(points) AS total_points,
+       count(*) FILTER (WHERE coalesce(CASE WHEN regexp_full_match(position, '[0-9]+')
+                                            THEN TRY_CAST(position AS INTEGER) END = 1, false)) AS wins,
+       rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC NULLS LAST,
+                    count(*) FILTER (WHERE coalesce(CASE WHEN regexp_full_match(position, '[0-9]+')
+                                     THEN TRY_CAST(position AS INTEGER) END = 1, false)) DESC
+                   )::INTEGER AS rank
+FROM rr GROUP BY {keys}"""
+
+DRIVER_STANDINGS_SQL = ("WITH rr AS (" + RACE_RESULTS_SQL + ")" +
+                        _STANDINGS_SQL.format(keys=", ".join(DRIVER_STANDINGS_KEYS)))
+CONSTRUCTOR_STANDINGS_SQL = ("WITH rr AS (" + RACE_RESULTS_SQL + ")" +
+                             _STANDINGS_SQL.format(keys=", ".join(CONSTRUCTOR_STANDINGS_KEYS)))
+
+REBUILD_RACE_RESULTS_SQL = """
+WITH res AS (SELECT * FROM raw_results
+             QUALIFY row_number() OVER (PARTITION BY resultId ORDER BY file_date DESC) = 1),
+ra AS (SELECT * FROM raw_races
+       QUALIFY row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) = 1),
+c AS (SELECT * FROM raw_circuits
+      QUALIFY row_number() OVER (PARTITION BY circuitId ORDER BY file_date DESC) = 1),
+d AS (SELECT * FROM raw_drivers
+      QUALIFY row_number() OVER (PARTITION BY driverId ORDER BY file_date DESC) = 1),
+t AS (SELECT * FROM raw_constructors
+      QUALIFY row_number() OVER (PARTITION BY constructorId ORDER BY file_date DESC) = 1)
+SELECT res.raceId AS race_id, ra.year AS race_year, ra.name AS race_name,
+       try_strptime(ra.date || ' ' || ra.time, '%Y-%m-%d %H:%M:%S') AS race_date,
+       c.location AS circuit_location, d.name.forename || ' ' || d.name.surname AS driver_name,
+       d.number AS driver_number, d.nationality AS driver_nationality, t.name AS team,
+       res.grid, res.fastestLap AS fastest_lap, res.fastestLapTime AS fastest_lap_time,
+       res.time AS race_time, res.points, res.position, res.file_date,
+       current_timestamp AS created_date
+FROM res JOIN ra ON ra.raceId = res.raceId JOIN c ON c.circuitId = ra.circuitId
+JOIN d ON d.driverId = res.driverId JOIN t ON t.constructorId = res.constructorId"""

@@ -43,6 +43,20 @@ class Entity:
     def raw_schema(self) -> StructType:
         return StructType.fromDDL(self.raw_ddl)
 
+    @property
+    def raw_columns(self) -> list[str]:
+        """Raw column names, read from the DDL without a Spark session."""
+        names, depth, start = [], 0, 0
+        for i, ch in enumerate(self.raw_ddl + ","):
+            if ch == "<":
+                depth += 1
+            elif ch == ">":
+                depth -= 1
+            elif ch == "," and depth == 0:
+                names.append(self.raw_ddl[start:i].strip().split()[0])
+                start = i + 1
+        return names
+
     @property
     def raw_table(self) -> str:
         return f"raw_{self.name}"
