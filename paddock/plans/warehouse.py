@@ -13,8 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators.tables import read_table, table_exists
+from paddock.sources import storage
 from paddock.sources.entities import BY_NAME
 
 
@@ -33,14 +35,27 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/_state/{name}"
 
     def processed(self, name: str) -> DataFrame:
-        """A processed table without its storage-only partition column."""
-        df = read_table(self.spark, self.processed_path(name))
-        part = BY_NAME[name].partition_column
-        return df.drop(part) if part else df
-
-    def presentation(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.presentation_path(name))
-        return df.select(*[c for c in df.columns])
+        """A processed table without its storage-only partition column.
+
+        A table whose loads so far were all empty has no data files; it reads
+        as an empty frame with the entity's processed schema.
+        """
+        entity = BY_NAME[name]
+        path = self.processed_path(name)
+        if storage.has_data_files(self.spark, path):
+            df = read_table(self.spark, path)
+        else:
+            df = self.empty_processed(name)
+        part = entity.partition_column
+        return df.drop(part) if part and part in df.columns else df
+
+    def empty_processed(self, name: str) -> DataFrame:
+        from paddock.plans.ingest import processed_rows
+
+        entity = BY_NAME[name]
+        raw = self.spark.createDataFrame(
+            [], StructType(entity.raw_schema.fields + [StructField("file_date", StringType())]))
+        return processed_rows(raw, entity, with_partition=False)
 
     def has_processed(self, name: str) -> bool:
         return table_exists(self.spark, self.processed_path(name))
@@ -49,7 +64,7 @@ class Warehouse:
         return table_exists(self.spark, self.presentation_path(name))
 
     def row_count(self, path: str) -> int:
-        if not table_exists(self.spark, path):
+        if not storage.has_data_files(self.spark, path):
             return 0
         return read_table(self.spark, path).count()
 
