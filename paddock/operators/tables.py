@@ -9,13 +9,14 @@ joins and partition overwrite:
 2. find the touched partitions: the source's, plus those that hold a target
    row the source replaces (a row may move to another partition);
 3. merge only those partitions with the source;
-4. write the merge to a staging folder (Spark will not overwrite a path it
-   is reading);
-5. overwrite exactly the touched partitions from staging with dynamic
-   partition overwrite, and delete touched partitions that ended up empty.
+4. overwrite exactly the touched partitions with dynamic partition
+   overwrite (staged by Spark until the job commits), and delete touched
+   partitions that ended up empty.
 
 Untouched partitions keep their files.  One writer at a time per table is
-assumed; the staged copy is kept until the overwrite has succeeded.  Whether
+assumed.  Partitioned tables rely on Spark's dynamic partition overwrite,
+which stages task output and swaps partitions at job commit; unpartitioned
+tables are staged explicitly.  Whether
 a table exists is decided from its storage path, so a new session never
 overwrites existing data.
 """
@@ -61,6 +62,9 @@ def write_full_overwrite(df: DataFrame, path: str, partition_col: str | None = N
     The input is staged first, so it may be derived from the table itself.
     """
     spark = df.sparkSession
+    if not table_exists(spark, path):
+        _write(df, path, partition_col, "overwrite")
+        return
     staging = _staging_path(path)
     _write(df, staging, partition_col, "overwrite")
     staged = read_table(spark, staging, df.schema)
@@ -114,18 +118,21 @@ def validate_keys(source: DataFrame, keys: Sequence[str], order: str = "file_dat
                   partition_col: str | None = None) -> list | None:
     """Raise when a key is NULL or one key has two different rows per ``order``.
 
-    With ``partition_col`` the same single aggregation also returns the
-    distinct partition values of the source, so validating and finding the
-    touched partitions cost one job.
+    Rows of one key and delivery are compared by a 64-bit fingerprint of the
+    whole row (min and max fingerprint differ only when the rows differ), so
+    the check is a single hash aggregation with map-side partial results
+    rather than a shuffle of every distinct row.  With ``partition_col`` the
+    same job also returns the distinct partition values of the source.
     """
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    per_key = source.distinct().groupBy(*keys, order).agg(
-        F.count(F.lit(1)).alias("_rows"),
+    fingerprint = F.xxhash64(*[F.col(c) for c in source.columns])
+    per_key = source.groupBy(*keys, order).agg(
+        F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi"),
         *([F.collect_set(partition_col).alias("_parts")] if partition_col else []))
     totals = [F.count_if(any_null).alias("null_keys"),
-              F.count_if(F.col("_rows") > 1).alias("conflicting_keys")]
+              F.count_if(F.col("_lo") != F.col("_hi")).alias("conflicting_keys")]
     if partition_col:
         totals.append(F.array_distinct(F.flatten(F.collect_list("_parts"))).alias("parts"))
     row = per_key.agg(*totals).first()
@@ -164,23 +171,29 @@ def _partition_dir(path: str, partition_col: str, value) -> str:
 
 def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str,
                         partition_col: str | None, touched: list | None) -> None:
-    """Stage ``merged`` and swap it in for the touched partitions."""
-    staging = _staging_path(path)
-    _write(merged, staging, partition_col, "overwrite")
-    staged = read_table(spark, staging, merged.schema)
+    """Swap ``merged`` in for the touched partitions (or the whole table).
+
+    Partitioned tables take one dynamic-overwrite write: Spark writes every
+    task's output to a staging folder and swaps in exactly the partitions
+    present in ``merged`` when the job commits, so reading the same table in
+    the job is safe and untouched partitions keep their files.  A touched
+    partition that ``merged`` leaves empty is not rewritten; it is recognised
+    by still holding exactly its old files, and removed.  An unpartitioned
+    table is written to a staging folder first and then copied over, because
+    a plain overwrite deletes the target before the job reads it.
+    """
     if partition_col is None:
-        _write(staged, path, None, "overwrite")
-    else:
-        prefix = f"{partition_col}="
-        present = {d[len(prefix):] for d in storage.list_dirs(spark, staging)
-                   if d.startswith(prefix)}
-        if present:
-            _write(staged, path, partition_col, "overwrite", dynamic=True)
-        for value in touched or []:
-            shown = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-            if shown not in present:
-                storage.delete(spark, _partition_dir(path, partition_col, value))
-    storage.delete(spark, staging)
+        staging = _staging_path(path)
+        _write(merged, staging, None, "overwrite")
+        _write(read_table(spark, staging, merged.schema), path, None, "overwrite")
+        storage.delete(spark, staging)
+        return
+    dirs = {v: _partition_dir(path, partition_col, v) for v in (touched or [])}
+    before = {v: storage.list_files(spark, d) for v, d in dirs.items()}
+    _write(merged, path, partition_col, "overwrite", dynamic=True)
+    for v, d in dirs.items():
+        if before[v] and storage.list_files(spark, d) == before[v]:
+            storage.delete(spark, d)
 
 
 def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
@@ -199,7 +212,7 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
     """
     spark = source.sparkSession
     source_parts = validate_keys(source, keys, order, partition_col)
-    src = _latest(source.distinct(), keys, order)
+    src = _latest(source, keys, order)
     if not table_exists(spark, path):
         _write(src, path, partition_col, "overwrite")
         return
