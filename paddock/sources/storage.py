@@ -72,3 +72,13 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
         if s.isFile() and not name.startswith(("_", ".")):
             out.append(str(s.getPath()))
     return sorted(out)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small UTF-8 text file, e.g. a marker or manifest."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
