@@ -53,7 +53,7 @@ def raw_table_options(entity: Entity, folders: DeliveryFolders) -> dict:
         header = entity.options.get("header", "true")
         if entity.name == "lap_times":
             header = str(folders.lap_times_header).lower()
-        return {"header": header, "mode": "PERMISSIVE"}
+        return {"header": header, "mode": "PERMISSIVE", "nullValue": "\\u0000"}
     return {"multiLine": entity.options.get("multiLine", "false"), "mode": "PERMISSIVE"}
 
 

@@ -156,3 +156,8 @@ class DeliveryFolders:
 
 
 RawSource = LandingTables | DeliveryFolders
+
+
+def scan_batch_folder(spark: SparkSession, root: str, file_date: str, entity: Entity) -> DataFrame:
+    """One entity of the delivery in ``<root>/<file_date>/`` and no other."""
+    return DeliveryFolders(spark, root).delivery(entity, file_date)

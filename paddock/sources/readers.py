@@ -22,10 +22,13 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     """CSV with an explicit schema, bound by position.
 
     ``header=True`` skips the first line of *every* file; ``header=False``
-    reads all lines.  Quoted fields may hold commas; text is UTF-8.
+    reads all lines.  Quoted fields may hold commas; text is UTF-8.  An
+    unquoted empty field is NULL while a quoted empty field (``""``) stays
+    an empty string, so text arrives exactly as delivered.
     """
     reader = (spark.read.schema(_schema(schema))
               .option("header", str(header).lower())
+              .option("nullValue", "\u0000")
               .option("mode", "PERMISSIVE")
               .option("encoding", "UTF-8"))
     for k, v in options.items():
@@ -52,3 +55,40 @@ def scan_json(spark: SparkSession, path: str | list[str], schema: StructType | s
 def scan_stored_table(spark: SparkSession, path: str) -> DataFrame:
     """A processed or presentation table written by this library."""
     return spark.read.parquet(path)
+
+
+def scan_csv_header(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """One CSV file (or folder of parts) whose first line is a header."""
+    return scan_csv(spark, path, schema, header=True)
+
+
+def scan_csv_headerless(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """CSV files without a header line: every line is a row."""
+    return scan_csv(spark, path, schema, header=False)
+
+
+def scan_csv_split(spark: SparkSession, pattern: str, schema: StructType | str,
+                   header: bool = False) -> DataFrame:
+    """A delivery split over many CSV files matched by a glob, read as one frame
+    (duplicates across files are kept)."""
+    return scan_csv(spark, pattern, schema, header=header)
+
+
+def scan_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """JSON lines: one flat object per line."""
+    return scan_json(spark, path, schema, multiline=False)
+
+
+def scan_json_nested(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """JSON lines whose objects hold nested structs (declared in ``schema``)."""
+    return scan_json(spark, path, schema, multiline=False)
+
+
+def scan_json_multiline(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Each file is one JSON document: a top-level array of objects."""
+    return scan_json(spark, path, schema, multiline=True)
+
+
+def scan_json_split(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
+    """Many multi-line JSON documents matched by a glob or folder."""
+    return scan_json(spark, pattern, schema, multiline=True)

@@ -30,6 +30,10 @@ def _cell(v):
             return None
     except (TypeError, ValueError):
         pass
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return str(tuple(_cell(x) for x in v.values()))
     if isinstance(v, bool) or type(v).__name__ == "bool_":
         return str(bool(v))
     if isinstance(v, (int, float, decimal.Decimal)) or hasattr(v, "dtype"):
