@@ -192,7 +192,7 @@ def publish_batch(spark: SparkSession, root: str, file_date: str = "2021-05-09")
     prev = _previous(_dates(source), file_date)
     if prev:
         _seed_published(source, wh, prev)
-    batches.publish(wh, file_date)
+    batches.publish(wh, file_date, source=source)
     rows = [(t, wh.row_count(wh.presentation_path(t))) for t in batches.PRESENTATION_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_after bigint")
 

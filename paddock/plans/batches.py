@@ -34,8 +34,9 @@ from paddock.plans.marts import (
     standings,
 )
 from paddock.plans.warehouse import Warehouse
+from paddock.sources import storage
 from paddock.sources.deliveries import MissingEntityError, RawSource
-from paddock.sources.entities import ENTITIES, Entity
+from paddock.sources.entities import ENTITIES, RACE_BUCKET, RESULTS, Entity, race_bucket
 
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings")
 SEASON = "race_year"
@@ -64,31 +65,46 @@ def ingest_batch(source: RawSource, warehouse: Warehouse, file_date: str,
         summary, "table_name string, rows_in_delivery bigint, rows_after bigint")
 
 
-def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None) -> bool:
+def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None,
+            source: RawSource | None = None) -> bool:
     """Refresh the presentation tables for delivery ``file_date``.
 
-    The races touched are those with a processed result from this delivery.
-    Each is rebuilt whole from the current processed tables (so a one-row
-    correction does not erase the rest of its race), then driver and
-    constructor standings are recomputed for every season those races
-    belong to, before and after the rebuild.  Returns False when the
-    delivery holds no results, in which case nothing changes.
+    The races touched are those with a result in this delivery: read from
+    the raw delivery when ``source`` is given (a small, pushed-down read),
+    otherwise from the processed results of that delivery.  Each touched
+    race is rebuilt whole from the current processed tables (so a one-row
+    correction does not erase the rest of its race), reading only the
+    race-range partitions that hold those races.  Then driver and
+    constructor standings are recomputed for every season the races belong
+    to, before and after the rebuild.  Returns False when the delivery holds
+    no results, in which case nothing changes.
     """
     spark = warehouse.spark
-    results = warehouse.processed("results")
-    touched = results.where(F.col("file_date") == file_date).select("race_id").distinct()
+    results_path = warehouse.processed_path("results")
+    results = (read_table(spark, results_path) if storage.has_data_files(spark, results_path)
+               else warehouse.processed("results"))
+    if source is not None:
+        touched = (source.delivery(RESULTS, file_date)
+                   .select(F.col("raceId").alias("race_id")).distinct())
+    else:
+        touched = results.where(F.col("file_date") == file_date).select("race_id").distinct()
     races = warehouse.processed("races")
     rr_path = warehouse.presentation_path("race_results")
-    # seasons of the touched races now, and where their published rows sit
+    # seasons of the touched races now, where their published rows sit, and
+    # the race-range partitions of the processed results that hold them
     years = touched.join(races.select("race_id", SEASON), "race_id", "left").select(
-        F.lit(True).alias("_touched"), SEASON)
+        F.lit(True).alias("_touched"), SEASON, race_bucket("race_id").alias("_bucket"))
     if table_exists(spark, rr_path):
         old = read_table(spark, rr_path).join(touched, "race_id", "left_semi")
-        years = years.unionByName(old.select(F.lit(False).alias("_touched"), SEASON))
+        years = years.unionByName(old.select(F.lit(False).alias("_touched"), SEASON,
+                                             F.lit(None).cast("bigint").alias("_bucket")))
     found = years.distinct().collect()
     if not any(r["_touched"] for r in found):
         return False
     seasons = sorted({r[SEASON] for r in found if r[SEASON] is not None})
+    buckets = sorted({r["_bucket"] for r in found if r["_bucket"] is not None})
+    if RACE_BUCKET in results.columns:
+        results = results.where(F.col(RACE_BUCKET).isin(buckets)).drop(RACE_BUCKET)
     rebuilt = join_race_results(
         results.join(touched, "race_id", "left_semi"), races,
         warehouse.processed("circuits"), warehouse.processed("drivers"),
@@ -157,7 +173,7 @@ def process_batch(source: RawSource, warehouse: Warehouse, file_date: str,
         ingest_batch(source, warehouse, file_date, loaded_at=loaded_at, summarize=False)
         record_step(warehouse, file_date, "ingest")
     if stop_after != "ingest" and (file_date, "publish") not in done:
-        publish(warehouse, file_date, created_at=loaded_at)
+        publish(warehouse, file_date, created_at=loaded_at, source=source)
         record_step(warehouse, file_date, "publish")
     return table_counts(warehouse)
 
@@ -169,7 +185,7 @@ def _process(source: RawSource, warehouse: Warehouse, file_date: str,
         ingest_batch(source, warehouse, file_date, loaded_at=loaded_at, summarize=False)
         record_step(warehouse, file_date, "ingest")
     if stop_after != "ingest" and (file_date, "publish") not in done:
-        publish(warehouse, file_date, created_at=loaded_at)
+        publish(warehouse, file_date, created_at=loaded_at, source=source)
         record_step(warehouse, file_date, "publish")
 
 
