@@ -124,21 +124,40 @@ def race_results_as_of(source: RawSource, upto: str | None = None,
     return _final(out.drop("published_at"), created_at)
 
 
+def rank_by_levels(df: DataFrame, season: str, value_cols: Sequence[str]) -> DataFrame:
+    """Add ``rank`` within ``season`` by ``value_cols`` descending (NULLs
+    last); ties share a rank and leave a gap.
+
+    Rows are first counted per distinct value level; the window runs over
+    those levels only, whose number per season is bounded by the range of
+    the values rather than by the number of rows, and the rank is joined
+    back (null-safe) on the level.
+    """
+    levels = df.groupBy(season, *value_cols).agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col(c).desc_nulls_last() for c in value_cols]
+    above = Window.partitionBy(season).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.select(
+        *[F.col(c).alias(f"_l_{c}") for c in (season, *value_cols)],
+        (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("int").alias("rank"))
+    cond = None
+    for c in (season, *value_cols):
+        term = df[c].eqNullSafe(levels[f"_l_{c}"])
+        cond = term if cond is None else cond & term
+    return df.join(levels, cond).drop(*[f"_l_{c}" for c in (season, *value_cols)])
+
+
 def standings(race_results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Points, wins and rank per ``keys`` (the first key is the season).
 
     ``total_points`` is NULL for a group whose points are all NULL and ranks
-    last.  Aggregation runs partial-then-final, so the rank window only sees
-    one row per group.
+    last.  Aggregation runs partial-then-final; the rank is computed over
+    the distinct (points, wins) levels of each season.
     """
-    season = keys[0]
     agg = race_results.groupBy(*keys).agg(
         F.sum("points").alias("total_points"),
         F.count_if(is_win("position")).alias("wins"),
     )
-    w = Window.partitionBy(season).orderBy(F.col("total_points").desc_nulls_last(),
-                                          F.col("wins").desc())
-    return agg.withColumn("rank", F.rank().over(w)).select(*keys, *STANDINGS_VALUES)
+    return rank_by_levels(agg, keys[0], ["total_points", "wins"]).select(*keys, *STANDINGS_VALUES)
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:
