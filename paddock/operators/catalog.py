@@ -81,3 +81,28 @@ def raw_layer_counts(spark: SparkSession, database: str = "raw",
     parts = [f"SELECT '{e.name}' AS table_name, count(*) AS row_count "
              f"FROM {_quote(database)}.{_quote(e.name)}" for e in entities]
     return spark.sql(" UNION ALL ".join(parts))
+
+
+def register_warehouse(spark: SparkSession, warehouse, processed_db: str = "processed",
+                       presentation_db: str = "presentation") -> list[str]:
+    """Register every processed and presentation table of ``warehouse`` that
+    has been written, as Parquet tables over their folders (partitions
+    recovered), so the layers answer SQL.  Returns the qualified names."""
+    from paddock.plans.batches import PRESENTATION_TABLES
+    from paddock.sources import storage
+
+    names = []
+    create_layer_database(spark, processed_db)
+    create_layer_database(spark, presentation_db)
+    for e in ENTITIES:
+        path = warehouse.processed_path(e.name)
+        if storage.has_data_files(spark, path):
+            register_parquet_table(spark, processed_db, e.name, path,
+                                   partitioned=e.partition_column is not None)
+            names.append(f"{processed_db}.{e.name}")
+    for t in PRESENTATION_TABLES:
+        path = warehouse.presentation_path(t)
+        if storage.has_data_files(spark, path):
+            register_parquet_table(spark, presentation_db, t, path, partitioned=True)
+            names.append(f"{presentation_db}.{t}")
+    return names

@@ -118,3 +118,18 @@ def test_a_delivery_missing_a_file_fails_before_any_write(spark, scratch):
     with pytest.raises(MissingEntityError, match="pit_stops"):
         batches.process_batch(DeliveryFolders(spark, root), wh, "2021-03-21")
     assert not wh.has_processed("circuits")
+
+
+def test_published_layers_answer_sql(spark, scratch):
+    from paddock.operators.catalog import register_warehouse
+
+    root = f"{scratch}/raw"
+    _write_all(root)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    batches.process_batch(DeliveryFolders(spark, root), wh, "2021-03-21")
+    names = register_warehouse(spark, wh, "golden_processed", "golden_presentation")
+    assert "golden_presentation.driver_standings" in names
+    top = spark.sql("SELECT driver_name FROM golden_presentation.driver_standings "
+                    "WHERE race_year = 2020 AND rank = 1").collect()
+    assert [r[0] for r in top] == ["Ada Arden"]
+    assert spark.sql("SELECT count(*) FROM golden_processed.results").first()[0] == 4
