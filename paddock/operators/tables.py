@@ -74,11 +74,16 @@ def write_full_overwrite(df: DataFrame, path: str, partition_col: str | None = N
 
 def _write(df: DataFrame, path: str, partition_col: str | None, mode: str,
            dynamic: bool = False) -> None:
-    """Write Parquet; a partitioned write is rebalanced on the partition
-    column first, so each partition gets a few right-sized files (adaptive
-    execution splits large partitions and merges small ones) instead of one
-    small file per task and partition."""
-    if partition_col:
+    """Write Parquet.
+
+    A full partitioned write (a first load or a whole-table overwrite spans
+    every partition) is rebalanced on the partition column first, so each
+    partition gets a few right-sized files (adaptive execution splits large
+    partitions and merges small ones) instead of one small file per task
+    and partition.  An incremental dynamic overwrite touches few partitions
+    and is written as it comes.
+    """
+    if partition_col and not dynamic:
         df = df.hint("rebalance", partition_col)
     writer = df.write.mode(mode)
     if dynamic:
