@@ -175,6 +175,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
 
 
 def _partition_dir(path: str, partition_col: str, value) -> str:
+    """Folder of one partition (used to see whether a swap rewrote it)."""
     if value is None:
         return f"{path}/{partition_col}=__HIVE_DEFAULT_PARTITION__"
     return f"{path}/{partition_col}={value}"
@@ -202,9 +203,43 @@ def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str,
     dirs = {v: _partition_dir(path, partition_col, v) for v in (touched or [])}
     before = {v: storage.list_files(spark, d) for v, d in dirs.items()}
     _write(merged, path, partition_col, "overwrite", dynamic=True)
-    for v, d in dirs.items():
-        if before[v] and storage.list_files(spark, d) == before[v]:
-            storage.delete(spark, d)
+    emptied = [v for v, d in dirs.items()
+               if before[v] and storage.list_files(spark, d) == before[v]]
+    if emptied:
+        clear_partitions(spark, path, merged.schema, partition_col, emptied)
+
+
+def _literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "\\'") + "'"
+    return str(value)
+
+
+def clear_partitions(spark: SparkSession, path: str, schema: StructType, partition_col: str,
+                     values: list) -> None:
+    """Empty the given partitions of the Parquet table at ``path``.
+
+    Done by Spark itself: a static ``INSERT OVERWRITE ... PARTITION`` of no
+    rows through a temporary external definition of the table, which is
+    dropped again (the files stay).
+    """
+    name = f"paddock_work.clear_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    data_cols = [f for f in schema.fields if f.name != partition_col]
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                      for f in data_cols)
+    spark.sql("CREATE DATABASE IF NOT EXISTS paddock_work")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{partition_col}`) "
+              f"LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for v in values:
+            if v is None:
+                continue
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = "
+                      f"{_literal(v)}) SELECT {empty} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
