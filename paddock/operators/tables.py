@@ -126,7 +126,7 @@ def conform_to_table(df: DataFrame, target: StructType, partition_col: str | Non
 
 
 def validate_keys(source: DataFrame, keys: Sequence[str], order: str = "file_date",
-                  partition_col: str | None = None) -> list | None:
+                  partition_col: str | None = None) -> tuple[int, list | None]:
     """Raise when a key is NULL or one key has two different rows per ``order``.
 
     Rows of one key and delivery are compared by a 64-bit fingerprint of the
@@ -134,6 +134,7 @@ def validate_keys(source: DataFrame, keys: Sequence[str], order: str = "file_dat
     the check is a single hash aggregation with map-side partial results
     rather than a shuffle of every distinct row.  With ``partition_col`` the
     same job also returns the distinct partition values of the source.
+    Returns the number of distinct keys and those partition values.
     """
     any_null = F.lit(False)
     for k in keys:
@@ -143,7 +144,8 @@ def validate_keys(source: DataFrame, keys: Sequence[str], order: str = "file_dat
         F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi"),
         *([F.collect_set(partition_col).alias("_parts")] if partition_col else []))
     totals = [F.count_if(any_null).alias("null_keys"),
-              F.count_if(F.col("_lo") != F.col("_hi")).alias("conflicting_keys")]
+              F.count_if(F.col("_lo") != F.col("_hi")).alias("conflicting_keys"),
+              F.count(F.lit(1)).alias("keys")]
     if partition_col:
         totals.append(F.array_distinct(F.flatten(F.collect_list("_parts"))).alias("parts"))
     row = per_key.agg(*totals).first()
@@ -151,7 +153,8 @@ def validate_keys(source: DataFrame, keys: Sequence[str], order: str = "file_dat
         raise UpsertKeyError(
             f"upsert source has {row['null_keys']} NULL key(s) and "
             f"{row['conflicting_keys']} conflicting key(s) on {list(keys)}")
-    return list(row["parts"] or []) if partition_col else None
+    parts = list(row["parts"] or []) if partition_col else None
+    return int(row["keys"]), parts
 
 
 def _latest(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str | None = None) -> DataFrame:
@@ -252,12 +255,15 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
     version and applying the same source twice changes nothing.  New keys
     are inserted; nothing is deleted.  A NULL key, or two different rows of
     one key and delivery, fails before any write.  The first write creates
-    the table.  ``partition_follows_key`` declares that the partition value
+    the table; an empty source leaves an existing table untouched.
+    ``partition_follows_key`` declares that the partition value
     is a function of the key, so rows cannot move between partitions and the
     target need not be searched for them.
     """
     spark = source.sparkSession
-    source_parts = validate_keys(source, keys, order, partition_col)
+    source_keys, source_parts = validate_keys(source, keys, order, partition_col)
+    if source_keys == 0 and table_exists(spark, path):
+        return                      # an empty delivery changes nothing
     src = _latest(source, keys, order)
     if not table_exists(spark, path):
         _write(src, path, partition_col, "overwrite")
