@@ -79,4 +79,5 @@ ORACLES: dict[str, str] = {
     "dnf_rate_by_circuit": seasons.DNF_RATE_BY_CIRCUIT_SQL,
     "points_by_nationality": seasons.POINTS_BY_NATIONALITY_SQL,
     "season_points_rollup": seasons.SEASON_POINTS_ROLLUP_SQL,
+    "driver_championship": f"SELECT * FROM ({DRIVER_STANDINGS_SQL}) WHERE rank = 1",
 }
