@@ -119,6 +119,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     return rows.join(nodes, "print").select(key, "print", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
+    """Keep one row of every group of near-duplicates, with its columns as they are.
+
+    The row with the smallest key stays; rows without a key stay only if no other does.
+    Of fully equal rows one stays.  ``limits`` go to ``near_duplicates``.
+    """
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"),
+                   F.xxhash64(*(docs[c] for c in docs.columns)).alias("hash"))
+    rows = docs.withColumn("_row", row)
+    grouped = near_duplicates(rows, "_row", text, **limits)
+    first = stored(grouped.where(F.col("_row") == F.col("component_id")).groupBy("_row").count(), "first")
+    match = lambda some: rows.join(first.where(some).select("_row"), "_row", "left_semi")
+    return match("count = 1").union(match("count > 1").dropDuplicates(["_row"])).drop("_row")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Fingerprint in hexadecimal and component of every document."""
     return near_duplicates(docs).select(

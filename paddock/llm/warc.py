@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from paddock.llm.texts import slices
-from paddock.session import new_workspace
 
 DICTIONARY_FRAME = 0x184D2A5D          # skippable frame that holds the dictionary
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
@@ -215,8 +214,3 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     return read_archives(pages.sparkSession, folder).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"), "problem")
-
-
-def page_archive_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages and list the records."""
-    return archive_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"), new_workspace(spark, "archives"))
