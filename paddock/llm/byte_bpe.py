@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -39,7 +40,9 @@ class RankedPieces:
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-        self.pieces = {rank: piece for piece, rank in ranks.items()}
+        self.bytes_of = pa.array([piece for piece, _ in sorted(ranks.items(), key=lambda x: x[1])], pa.large_binary())
+        if sorted(ranks.values()) != list(range(len(ranks))):
+            raise ValueError("ranks must run from 0 without gaps")
         # A pre-token on its own is one match of the pattern again.
         self.ids = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
                                      special_tokens={}).encode_ordinary
@@ -48,7 +51,7 @@ class RankedPieces:
 @functools.cache
 def _vocabulary(rank_file: str) -> tuple[RankedPieces, Memo]:
     vocabulary = RankedPieces(rank_file)
-    return vocabulary, Memo(lambda piece: array("i", vocabulary.ids(piece)).tobytes())
+    return vocabulary, Memo(lambda piece: array("i", vocabulary.ids(piece)).tobytes(), 600_000)
 
 
 def encode_pieces(pieces: list[list[str]], rank_file: str) -> pa.Array:
@@ -144,13 +147,20 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "ids", output: str = "
                            T.StructField(output, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _vocabulary(rank_file)[0].pieces
+        pieces = _vocabulary(rank_file)[0].bytes_of
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                raw = [None if x is None else b"".join(map(pieces.__getitem__, x))
-                       for x in part.column(ids).to_pylist()]
-                columns = {n: part.column(n) for n in part.schema.names} | {output: pa.array(raw, pa.binary())}
+                column = part.column(ids)
+                flat = pieces.take(column.flatten())
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+                # The bytes of neighbouring ids already lie side by side.
+                raw = np.frombuffer(flat.buffers()[1], np.int64)[flat.offset:][ends]
+                known = pc.is_valid(column)
+                raw = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(column), [None, pa.py_buffer(raw.tobytes()), flat.buffers()[2]])
+                raw = pc.if_else(known, raw, pa.scalar(None, pa.large_binary())).cast(pa.binary())
+                columns = {n: part.column(n) for n in part.schema.names} | {output: raw}
                 yield pa.RecordBatch.from_pydict({f.name: columns[f.name] for f in schema})
 
     return encoded.mapInArrow(run, schema)
