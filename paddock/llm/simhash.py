@@ -114,8 +114,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     linked = stored(roots.select(F.col("node").alias("print"), "root").join(nodes, "print"), "roots")
     names = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     linked = linked.join(names, "root").select("print", "component_id")
-    nodes = nodes.join(linked, "print", "left").select(
-        "print", F.coalesce("component_id", "first").alias("component_id"))
+    # Stored, so that the last join may split a fingerprint that very many rows share.
+    nodes = stored(nodes.join(linked, "print", "left").select(
+        "print", F.coalesce("component_id", "first").alias("component_id")), "names")
     return rows.join(nodes, "print").select(key, "print", "component_id")
 
 
