@@ -56,7 +56,7 @@ class Memo(dict):
     """Results for strings seen before; emptied when it holds ``limit`` entries,
     so that a worker's memory stays bounded on any vocabulary."""
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[str], object], limit: int = 250_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

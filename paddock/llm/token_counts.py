@@ -119,7 +119,7 @@ class PieceMerger:
 class UnitCounts:
     """Numbers the units it meets and keeps a token count for each."""
 
-    def __init__(self, model_file: str, limit: int = 1_000_000):
+    def __init__(self, model_file: str, limit: int = 500_000):
         self.merger = PieceMerger(model_file)
         self.limit = limit
         self.clear()
