@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 # The null marker the upstream dumps write in text columns.
 NULL_MARKER = "\\N"
@@ -106,3 +107,18 @@ def load_timestamp(fixed: str | None = None) -> Column:
     if fixed is None:
         return F.current_timestamp()
     return F.lit(fixed).cast("timestamp")
+
+
+def row_fingerprint(schema: StructType) -> Column:
+    """A 64-bit hash of a whole row.
+
+    Hash functions pass over NULLs, so every leaf field goes in with a flag that says
+    whether it is NULL, also inside structs.
+    """
+    def leaves(column: Column, kind: DataType) -> list[Column]:
+        parts = [column.isNull()]
+        if isinstance(kind, StructType):
+            return parts + [p for f in kind.fields for p in leaves(column[f.name], f.dataType)]
+        return parts + [column]
+
+    return F.xxhash64(*(p for f in schema.fields for p in leaves(F.col(f.name), f.dataType)))

@@ -26,10 +26,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.functions.columns import row_fingerprint
 from paddock.sources import storage
 
 
@@ -132,31 +133,33 @@ def validate_keys(source: DataFrame, keys: Sequence[str], order: str = "file_dat
     Rows of one key and delivery are compared by a 64-bit fingerprint of the
     whole row (min and max fingerprint differ only when the rows differ), so
     the check is a single hash aggregation with map-side partial results
-    rather than a shuffle of every distinct row.  With ``partition_col`` the
-    same job also returns the distinct partition values of the source.
-    Returns the number of distinct keys and those partition values.
+    rather than a shuffle of every distinct row.  Returns the number of
+    distinct keys and, with ``partition_col``, the partition values of the
+    source, NULL included.
     """
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    fingerprint = F.xxhash64(*[F.col(c) for c in source.columns])
-    per_key = source.groupBy(*keys, order).agg(
-        F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi"),
-        *([F.collect_set(partition_col).alias("_parts")] if partition_col else []))
-    totals = [F.count_if(any_null).alias("null_keys"),
-              F.count_if(F.col("_lo") != F.col("_hi")).alias("conflicting_keys"),
-              F.count(F.lit(1)).alias("keys")]
-    if partition_col:
-        totals.append(F.array_distinct(F.flatten(F.collect_list("_parts"))).alias("parts"))
-    row = per_key.agg(*totals).first()
+    fingerprint = row_fingerprint(source.schema)
+    row = source.groupBy(*keys, order).agg(
+        F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi")).agg(
+        F.count_if(any_null).alias("null_keys"),
+        F.count_if(F.col("_lo") != F.col("_hi")).alias("conflicting_keys"),
+        F.count(F.lit(1)).alias("keys")).first()
     if row["null_keys"] or row["conflicting_keys"]:
         raise UpsertKeyError(
             f"upsert source has {row['null_keys']} NULL key(s) and "
             f"{row['conflicting_keys']} conflicting key(s) on {list(keys)}")
-    parts = list(row["parts"] or []) if partition_col else None
+    parts = [r[0] for r in source.select(partition_col).distinct().collect()] if partition_col else None
     return int(row["keys"]), parts
 
 
+def _in_partitions(partition_col: str, values: Sequence) -> Column:
+    """Whether a row lies in one of the partitions; NULL is a partition too."""
+    found = F.col(partition_col).isin([v for v in values if v is not None])
+    return found | F.col(partition_col).isNull() if None in values else found
+
+
 def _latest(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str | None = None) -> DataFrame:
     ordering = [F.col(order).desc()]
     if tiebreak:
@@ -213,9 +216,9 @@ def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str,
 
 
 def _literal(value) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("'", "\\'") + "'"
-    return str(value)
+    """A partition value as text; NULL has the name that Spark gives its folder."""
+    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    return "'" + text.replace("'", "\\'") + "'"
 
 
 def clear_partitions(spark: SparkSession, path: str, schema: StructType, partition_col: str,
@@ -227,7 +230,8 @@ def clear_partitions(spark: SparkSession, path: str, schema: StructType, partiti
     dropped again (the files stay).
     """
     name = f"paddock_work.clear_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    cols = ", ".join(f"`{f.name}` {'string' if f.name == partition_col else f.dataType.simpleString()}"
+                     for f in schema.fields)
     data_cols = [f for f in schema.fields if f.name != partition_col]
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                       for f in data_cols)
@@ -237,8 +241,6 @@ def clear_partitions(spark: SparkSession, path: str, schema: StructType, partiti
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         for v in values:
-            if v is None:
-                continue
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = "
                       f"{_literal(v)}) SELECT {empty} WHERE false")
     finally:
@@ -277,7 +279,7 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
                      .select(partition_col).distinct())
             touched = sorted(set(touched) | {r[0] for r in moved.collect()},
                              key=lambda v: (v is None, v))
-        target = target.where(F.col(partition_col).isin(touched))
+        target = target.where(_in_partitions(partition_col, touched))
     merged = _latest(
         target.withColumn("_from_source", F.lit(0))
         .unionByName(src.withColumn("_from_source", F.lit(1))),
@@ -311,6 +313,6 @@ def replace_groups(source: DataFrame, path: str, group_cols: Sequence[str],
                 _join_null_safe(target, groups, group_cols, "left_semi").select(partition_col))
             partitions = [r[0] for r in parts.distinct().collect()]
         touched = list(partitions)
-        target = target.where(F.col(partition_col).isin(touched))
+        target = target.where(_in_partitions(partition_col, touched))
     kept = _join_null_safe(target, groups, group_cols, "left_anti")
     _replace_partitions(spark, kept.unionByName(source), path, partition_col, touched)

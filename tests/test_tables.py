@@ -120,3 +120,33 @@ def test_conform_reorders_casts_drops_and_rejects_missing(spark):
     assert conform_to_table(bad.withColumn("file_date", F.lit("d")), target).first()[1] is None
     with pytest.raises(MissingColumnError, match="input lacks"):
         conform_to_table(df.drop("race_id"), target)
+
+
+def test_upsert_keeps_the_rows_of_the_null_partition(spark, scratch):
+    path = f"{scratch}/t"
+    upsert_by_key(spark.createDataFrame([(1, 7, 1, 5, "2021-03-21", None)], SCHEMA), path, KEYS, "part")
+    upsert_by_key(spark.createDataFrame([(2, 7, 1, 6, "2021-03-28", None)], SCHEMA), path, KEYS, "part")
+    assert [r[:4] for r in _rows(spark, path)] == [(1, 7, 1, 5), (2, 7, 1, 6)]
+
+
+def test_group_replace_keeps_other_groups_of_the_null_partition(spark, scratch):
+    path = f"{scratch}/t"
+    first = spark.createDataFrame([(1, 7, 1, 5, "2021-03-21", None), (2, 7, 1, 5, "2021-03-21", None)], SCHEMA)
+    replace_groups(first, path, ["race_id"], "part")
+    replace_groups(spark.createDataFrame([(2, 7, 1, 9, "2021-03-28", None)], SCHEMA), path, ["race_id"], "part")
+    assert [r[:4] for r in _rows(spark, path)] == [(1, 7, 1, 5), (2, 7, 1, 9)]
+
+
+def test_a_row_that_moves_out_of_the_null_partition_leaves_it(spark, scratch):
+    path = f"{scratch}/t"
+    upsert_by_key(spark.createDataFrame([(1, 7, 1, 5, "2021-03-21", None)], SCHEMA), path, KEYS, "part")
+    upsert_by_key(spark.createDataFrame([(1, 7, 1, 6, "2021-03-28", 3)], SCHEMA), path, KEYS, "part")
+    assert _rows(spark, path) == [(1, 7, 1, 6, "2021-03-28", 3)]
+
+
+def test_rows_that_differ_in_which_field_is_null_conflict(spark, scratch):
+    schema = "id bigint, a int, b int, name struct<first:string,last:string>, file_date string"
+    for rows in ([(1, None, 5, None, "d"), (1, 5, None, None, "d")],
+                 [(1, 1, 1, (None, "x"), "d"), (1, 1, 1, ("x", None), "d")]):
+        with pytest.raises(UpsertKeyError):
+            upsert_by_key(spark.createDataFrame(rows, schema), f"{scratch}/t", ["id"])
