@@ -45,7 +45,7 @@ def _known_words(tokenizer_file: str) -> Memo:
         # Signs after a letter are a token run of their own, so that a word shares
         # one encoding with and without them.
         bare = word.rstrip("!.,|*#$%&")
-        if bare != word and bare and bare[-1].isalnum():
+        if bare != word and bare and bare.lower()[-1].isalnum():
             return known[bare] + known[word[len(bare):]]
         if word.isalpha() and max(word) < "\u0130":
             # Letters alone are one pre-token, and these have no other normal form than
@@ -101,14 +101,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int, end_id: int,
 
 
 def place(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset for each length.
+    """Sequence number and offset for each length; the better of two orders.
 
-    Lengths are taken as they come, which keeps the gaps varied, but the smallest
-    fifth goes last, longest first, to fill what is left.
+    Lengths taken as they come keep the gaps varied, with the smallest fifth last,
+    longest first, to fill what is left.  Few lengths fit better longest first.
     """
-    small = lengths <= np.quantile(lengths, 0.2)
-    last = np.flatnonzero(small)
-    order = np.r_[np.flatnonzero(~small), last[np.argsort(-lengths[last], kind="stable")]]
+    descending = np.argsort(-lengths, kind="stable")
+    small = lengths[descending] <= np.quantile(lengths, 0.2)
+    mixed = np.r_[np.sort(descending[~small]), descending[small]]
+    return min((_place(lengths, limit, order) for order in (mixed, descending)), key=lambda found: found[0].max())
+
+
+def _place(lengths: np.ndarray, limit: int, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count = np.zeros(limit + 1, np.int64)     # open sequences by gap; gap 0 is closed
     bins: list[list[int]] = [[] for _ in range(limit + 1)]
     sequence = np.empty(len(lengths), np.int64)
