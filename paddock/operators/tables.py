@@ -9,20 +9,20 @@ joins and partition overwrite:
 2. find the touched partitions: the source's, plus those that hold a target
    row the source replaces (a row may move to another partition);
 3. merge only those partitions with the source;
-4. overwrite exactly the touched partitions with dynamic partition
-   overwrite (staged by Spark until the job commits), and delete touched
-   partitions that ended up empty.
-
-Untouched partitions keep their files.  One writer at a time per table is
-assumed.  Partitioned tables rely on Spark's dynamic partition overwrite,
-which stages task output and swaps partitions at job commit; unpartitioned
-tables are staged explicitly.  Whether
-a table exists is decided from its storage path, so a new session never
-overwrites existing data.
+4. write the merged rows to a staged copy beside the table, with a note of
+   what it replaces, then overwrite exactly the touched partitions from it
+   and empty those that have no rows left.
+
+Untouched partitions keep their files.  A run that stops before the staged copy
+is complete has not changed the table; one that stops later may leave it half
+replaced, and the next write to the table finishes the job from the copy.  One
+writer at a time per table is assumed.  Whether a table exists is decided from
+its storage path, so a new session never overwrites existing data.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -53,8 +53,59 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def _staging_path(path: str) -> str:
-    return f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:12]}"
+# A staged copy is complete once it holds this note, and applied once it holds the other.
+_PLAN, _APPLIED = "_replacement.json", "_applied"
+
+
+def _staging_prefix(path: str) -> str:
+    return f"{path.rstrip('/')}__staging_"
+
+
+def _replace(df: DataFrame, path: str, partition_col: str | None, touched: list | None = None) -> None:
+    """Replace the ``touched`` partitions of the table at ``path``, or all of it, by ``df``.
+
+    ``df`` may be derived from the table itself, as it is staged first.
+    """
+    spark = df.sparkSession
+    staging = _staging_prefix(path) + uuid.uuid4().hex[:12]
+    _write(df, staging, partition_col, "overwrite")
+    emptied = []
+    if touched:
+        filled = {r[0] for r in read_table(spark, staging, df.schema).select(partition_col).distinct().collect()}
+        emptied = [v for v in touched if v not in filled]
+    if emptied:
+        stored = read_table(spark, path, df.schema).where(_in_partitions(partition_col, emptied))
+        emptied = [r[0] for r in stored.select(partition_col).distinct().collect()]
+    storage.write_text(spark, f"{staging}/{_PLAN}", json.dumps({
+        "schema": df.schema.jsonValue(), "partition_col": partition_col, "whole": touched is None,
+        "emptied": [None if v is None else str(v) for v in emptied]}))
+    _apply(spark, staging, path)
+    storage.delete(spark, f"{staging}/{_PLAN}")  # first, so that a half-deleted copy never looks complete
+    storage.delete(spark, staging)
+
+
+def _apply(spark: SparkSession, staging: str, path: str) -> None:
+    """Overwrite the table at ``path`` from a complete staged copy; repeating it changes nothing."""
+    plan = json.loads(storage.read_text(spark, f"{staging}/{_PLAN}"))
+    schema, partition_col = StructType.fromJson(plan["schema"]), plan["partition_col"]
+    _write(read_table(spark, staging, schema), path, partition_col, "overwrite", dynamic=not plan["whole"])
+    if plan["emptied"]:
+        clear_partitions(spark, path, schema, partition_col, plan["emptied"])
+
+
+def finish_interrupted_write(spark: SparkSession, path: str) -> None:
+    """Apply the complete staged copy that a stopped write left beside the table, if any.
+
+    Every write calls this first.  The copy is marked as applied and stays, as
+    only the run that made a folder deletes it.
+    """
+    parent, prefix = _staging_prefix(path).rsplit("/", 1)
+    for name in storage.list_dirs(spark, parent):
+        staging = f"{parent}/{name}"
+        if (name.startswith(prefix) and storage.exists(spark, f"{staging}/{_PLAN}")
+                and not storage.exists(spark, f"{staging}/{_APPLIED}")):
+            _apply(spark, staging, path)
+            storage.write_text(spark, f"{staging}/{_APPLIED}", "")
 
 
 def write_full_overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> None:
@@ -62,29 +113,23 @@ def write_full_overwrite(df: DataFrame, path: str, partition_col: str | None = N
 
     The input is staged first, so it may be derived from the table itself.
     """
-    spark = df.sparkSession
-    if not table_exists(spark, path):
+    finish_interrupted_write(df.sparkSession, path)
+    if table_exists(df.sparkSession, path):
+        _replace(df, path, partition_col)
+    else:
         _write(df, path, partition_col, "overwrite")
-        return
-    staging = _staging_path(path)
-    _write(df, staging, partition_col, "overwrite")
-    staged = read_table(spark, staging, df.schema)
-    _write(staged, path, partition_col, "overwrite")
-    storage.delete(spark, staging)
 
 
 def _write(df: DataFrame, path: str, partition_col: str | None, mode: str,
            dynamic: bool = False) -> None:
     """Write Parquet.
 
-    A full partitioned write (a first load or a whole-table overwrite spans
-    every partition) is rebalanced on the partition column first, so each
+    Partitioned rows are rebalanced on the partition column first, so each
     partition gets a few right-sized files (adaptive execution splits large
     partitions and merges small ones) instead of one small file per task
-    and partition.  An incremental dynamic overwrite touches few partitions
-    and is written as it comes.
+    and partition.
     """
-    if partition_col and not dynamic:
+    if partition_col:
         df = df.hint("rebalance", partition_col)
     writer = df.write.mode(mode)
     if dynamic:
@@ -99,8 +144,10 @@ def write_partition_overwrite(df: DataFrame, path: str, partition_col: str) -> N
 
     The option is set on the writer (not the session) and the write goes by
     path: Spark's ``insertInto`` would ignore a writer-level dynamic mode and
-    drop every other partition.
+    drop every other partition.  Nothing is staged: the partitions hold only
+    rows of ``df``, so the same call repairs a write that was stopped.
     """
+    finish_interrupted_write(df.sparkSession, path)
     if not table_exists(df.sparkSession, path):
         _write(df, path, partition_col, "overwrite")
         return
@@ -180,41 +227,6 @@ def _join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
     return left.join(r, cond, how)
 
 
-def _partition_dir(path: str, partition_col: str, value) -> str:
-    """Folder of one partition (used to see whether a swap rewrote it)."""
-    if value is None:
-        return f"{path}/{partition_col}=__HIVE_DEFAULT_PARTITION__"
-    return f"{path}/{partition_col}={value}"
-
-
-def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str,
-                        partition_col: str | None, touched: list | None) -> None:
-    """Swap ``merged`` in for the touched partitions (or the whole table).
-
-    Partitioned tables take one dynamic-overwrite write: Spark writes every
-    task's output to a staging folder and swaps in exactly the partitions
-    present in ``merged`` when the job commits, so reading the same table in
-    the job is safe and untouched partitions keep their files.  A touched
-    partition that ``merged`` leaves empty is not rewritten; it is recognised
-    by still holding exactly its old files, and removed.  An unpartitioned
-    table is written to a staging folder first and then copied over, because
-    a plain overwrite deletes the target before the job reads it.
-    """
-    if partition_col is None:
-        staging = _staging_path(path)
-        _write(merged, staging, None, "overwrite")
-        _write(read_table(spark, staging, merged.schema), path, None, "overwrite")
-        storage.delete(spark, staging)
-        return
-    dirs = {v: _partition_dir(path, partition_col, v) for v in (touched or [])}
-    before = {v: storage.list_files(spark, d) for v, d in dirs.items()}
-    _write(merged, path, partition_col, "overwrite", dynamic=True)
-    emptied = [v for v, d in dirs.items()
-               if before[v] and storage.list_files(spark, d) == before[v]]
-    if emptied:
-        clear_partitions(spark, path, merged.schema, partition_col, emptied)
-
-
 def _literal(value) -> str:
     """A partition value as text; NULL has the name that Spark gives its folder."""
     text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
@@ -263,6 +275,7 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
     target need not be searched for them.
     """
     spark = source.sparkSession
+    finish_interrupted_write(spark, path)
     source_keys, source_parts = validate_keys(source, keys, order, partition_col)
     if source_keys == 0 and table_exists(spark, path):
         return                      # an empty delivery changes nothing
@@ -285,7 +298,7 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
         .unionByName(src.withColumn("_from_source", F.lit(1))),
         keys, order, tiebreak="_from_source",
     ).drop("_from_source")
-    _replace_partitions(spark, merged, path, partition_col, touched)
+    _replace(merged, path, partition_col, touched)
 
 
 def replace_groups(source: DataFrame, path: str, group_cols: Sequence[str],
@@ -300,6 +313,7 @@ def replace_groups(source: DataFrame, path: str, group_cols: Sequence[str],
     caller already knows them; otherwise they are looked up.
     """
     spark = source.sparkSession
+    finish_interrupted_write(spark, path)
     if groups is None:
         groups = source.select(*group_cols).distinct()
     if not table_exists(spark, path):
@@ -315,4 +329,4 @@ def replace_groups(source: DataFrame, path: str, group_cols: Sequence[str],
         touched = list(partitions)
         target = target.where(_in_partitions(partition_col, touched))
     kept = _join_null_safe(target, groups, group_cols, "left_anti")
-    _replace_partitions(spark, kept.unionByName(source), path, partition_col, touched)
+    _replace(kept.unionByName(source), path, partition_col, touched)

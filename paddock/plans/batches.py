@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import sunday_on_or_before
-from paddock.operators.tables import read_table, replace_groups, table_exists
+from paddock.operators.tables import finish_interrupted_write, read_table, replace_groups, table_exists
 from paddock.plans.ingest import load_entity
 from paddock.plans.marts import (
     CONSTRUCTOR_STANDINGS_KEYS,
@@ -69,9 +69,10 @@ def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None,
             source: RawSource | None = None) -> bool:
     """Refresh the presentation tables for delivery ``file_date``.
 
-    The races touched are those with a result in this delivery: read from
-    the raw delivery when ``source`` is given (a small, pushed-down read),
-    otherwise from the processed results of that delivery.  Each touched
+    The races touched are those with a result in this delivery and, when
+    ``source`` is given, those that earlier deliveries named for the same
+    results, so a result that moves to another race leaves the old one.  They
+    are read from the raw results, which a stopped run does not change.  Each touched
     race is rebuilt whole from the current processed tables (so a one-row
     correction does not erase the rest of its race), reading only the
     race-range partitions that hold those races.  Then driver and
@@ -80,11 +81,14 @@ def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None,
     no results, in which case nothing changes.
     """
     spark = warehouse.spark
+    for name in PRESENTATION_TABLES:
+        finish_interrupted_write(spark, warehouse.presentation_path(name))
     results_path = warehouse.processed_path("results")
     results = (read_table(spark, results_path) if storage.has_data_files(spark, results_path)
                else warehouse.processed("results"))
     if source is not None:
-        touched = (source.delivery(RESULTS, file_date)
+        delivered = source.delivery(RESULTS, file_date).select("resultId").distinct()
+        touched = (source.upto(RESULTS, file_date).join(delivered, "resultId", "left_semi")
                    .select(F.col("raceId").alias("race_id")).distinct())
     else:
         touched = results.where(F.col("file_date") == file_date).select("race_id").distinct()
@@ -169,12 +173,7 @@ def process_batch(source: RawSource, warehouse: Warehouse, file_date: str,
     how an interrupted run is reproduced.
     """
     done = completed_steps(warehouse) if resume else set()
-    if (file_date, "ingest") not in done:
-        ingest_batch(source, warehouse, file_date, loaded_at=loaded_at, summarize=False)
-        record_step(warehouse, file_date, "ingest")
-    if stop_after != "ingest" and (file_date, "publish") not in done:
-        publish(warehouse, file_date, created_at=loaded_at, source=source)
-        record_step(warehouse, file_date, "publish")
+    _process(source, warehouse, file_date, stop_after, loaded_at, done)
     return table_counts(warehouse)
 
 

@@ -133,3 +133,18 @@ def test_published_layers_answer_sql(spark, scratch):
                     "WHERE race_year = 2020 AND rank = 1").collect()
     assert [r[0] for r in top] == ["Ada Arden"]
     assert spark.sql("SELECT count(*) FROM golden_processed.results").first()[0] == 4
+
+
+@pytest.mark.parametrize("old_race, new_race", [(2, 3), (1, 2)])
+def test_a_result_that_moves_to_another_race_counts_once(spark, scratch, old_race, new_race):
+    root = f"{scratch}/raw"
+    stays = _result(1, old_race, 2, 2, "2", 18)
+    for date, results in {"2021-03-21": [stays, _result(2, old_race, 1, 1, "1", 25)],
+                          "2021-03-28": [_result(2, new_race, 1, 1, "1", 25)]}.items():
+        delivery(root, date, circuits=CIRCUITS, races=RACES, constructors=TEAMS, drivers=DRIVERS,
+                 results=results, lap_files=["1,1,1,1,1:30.000,90000\n"])
+    wh = Warehouse(spark, f"{scratch}/wh")
+    batches.backfill(DeliveryFolders(spark, root), wh, "2021-03-21", "2021-03-28")
+    rows = batches.presentation(wh, "driver_standings").where("driver_name = 'Ada Arden'").collect()
+    assert [(r.race_year, r.total_points, r.wins) for r in rows] == [(2021, 25, 1)]
+    assert batches.presentation(wh, "race_results").count() == 2

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.operators import tables
 from paddock.operators.tables import (
     MissingColumnError,
     UpsertKeyError,
@@ -150,3 +151,41 @@ def test_rows_that_differ_in_which_field_is_null_conflict(spark, scratch):
                  [(1, 1, 1, (None, "x"), "d"), (1, 1, 1, ("x", None), "d")]):
         with pytest.raises(UpsertKeyError):
             upsert_by_key(spark.createDataFrame(rows, schema), f"{scratch}/t", ["id"])
+
+
+@pytest.mark.parametrize("part", ["part", None])
+def test_the_next_write_finishes_one_that_stopped_while_replacing(spark, scratch, monkeypatch, part):
+    path = f"{scratch}/t"
+    upsert_by_key(spark.createDataFrame(
+        [(r, 7, 1, 5, "2021-03-21", r) for r in (1, 2, 3)], SCHEMA), path, KEYS, part)
+    write = tables._write
+
+    def stopping(df, target, partition_col, mode, dynamic=False):
+        if target != path:
+            return write(df, target, partition_col, mode, dynamic)
+        # Partition 1 is replaced and partition 2 gone when the run stops.
+        write(df.where("part = 1"), path, partition_col, mode, dynamic)
+        if partition_col:
+            tables.clear_partitions(spark, path, df.schema, partition_col, [2])
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(tables, "_write", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert_by_key(spark.createDataFrame(
+            [(1, 7, 1, 6, "2021-03-28", 1), (2, 8, 1, 6, "2021-03-28", 2)], SCHEMA), path, KEYS, part)
+    monkeypatch.undo()
+    assert len(_rows(spark, path)) < 4
+    upsert_by_key(spark.createDataFrame([(3, 8, 1, 7, "2021-04-04", 3)], SCHEMA), path, KEYS, part)
+    assert _rows(spark, path) == [
+        (1, 7, 1, 6, "2021-03-28", 1), (2, 7, 1, 5, "2021-03-21", 2), (2, 8, 1, 6, "2021-03-28", 2),
+        (3, 7, 1, 5, "2021-03-21", 3), (3, 8, 1, 7, "2021-04-04", 3)]
+
+
+def test_an_incremental_write_leaves_few_files_per_partition(spark, scratch):
+    path = f"{scratch}/t"
+    rows = spark.range(400).selectExpr(
+        "id race_id", "7L driver_id", "1 stop", "5 ms", "'2021-03-21' file_date", "int(id % 3) part")
+    upsert_by_key(rows, path, KEYS, "part")
+    upsert_by_key(rows.withColumn("file_date", F.lit("2021-03-28")).repartition(8), path, KEYS, "part")
+    files = read_table(spark, path).select("part", F.input_file_name().alias("file")).distinct()
+    assert all(r["count"] <= 2 for r in files.groupBy("part").count().collect())
