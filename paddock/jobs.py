@@ -551,6 +551,10 @@ def points_pivot_by_round(spark: SparkSession, root: str) -> DataFrame:
     return seasons.points_pivot_by_round(*_results_races(spark, root))
 
 
+def points_by_round(spark: SparkSession, root: str) -> DataFrame:
+    return seasons.points_by_round(*_results_races(spark, root))
+
+
 def win_streaks(spark: SparkSession, root: str) -> DataFrame:
     return progress.win_streaks(*_results_races(spark, root))
 
