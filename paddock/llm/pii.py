@@ -39,8 +39,10 @@ LOOSE = {
     "phone": r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{4}(?![0-9])"
              r"|(?<![0-9+.-])(?<![0-9)]\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![\x20.-]?[0-9])",
 }
-# What a text must have for a kind to be looked for at all.
-HINT = {"email": "@|[(\\[]at[)\\]]", "ip": "[0-9][.:]|[A-Fa-f]:", "card": "[0-9]{4}", "phone": "[0-9]{3}"}
+# Quick tests that save the search in most texts.  Every valid strict or loose match passes
+# its kind's test: a card number has 13 digits or more with at most one sign between two.
+HINT = {"email": "@|[(\\[]at[)\\]]", "ip": "[0-9][.:]|[A-Fa-f]:", "card": r"[0-9](?:[\x20-]?+[0-9]){12}",
+        "phone": r"\+[0-9]|[0-9]{3}[.-][0-9]{4}"}
 
 # Gazetteer: beginnings or endings that real values have.
 KNOWN = {

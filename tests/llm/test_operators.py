@@ -132,6 +132,29 @@ def test_strict_spans_equal_plain_patterns_and_are_redacted(docs, texts):
     assert clean.where("text is null").count() == 1
 
 
+def test_numbers_in_short_groups_equal_plain_patterns(spark):
+    # Made-up numbers: the digits stand in groups of one to three, with no other number near.
+    pick = random.Random(5)
+    made = ["call +33 6 12 34 56 78 now", "card 411 111 111 111 111 1", "+1 2 3", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1"]
+    for _ in range(300):
+        digits = pick.choice(["4111111111111111", "378282246310005", "".join(pick.choices("0123456789", k=pick.randrange(7, 21)))])
+        groups = re.findall(".{1,%d}" % pick.randrange(1, 4), digits)
+        made.append(pick.choice(["", "+", "no. "]) + pick.choice(" -").join(groups) + pick.choice(["", " x"]))
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def expected(text: str) -> list:
+        number = lambda m: re.sub("[^0-9]", "", m[0])
+        return [("card", *m.span()) for m in re.finditer("[0-9]([ -]?[0-9])+", text)
+                if 13 <= len(number(m)) <= 19 and luhn(number(m))] + [
+            ("phone", *m.span()) for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text) if 9 <= len(number(m)) <= 15]
+
+    found = by_id(pii.personal_data(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")))
+    for i, text in enumerate(made):
+        assert [(s.kind, s.start, s.end) for s in found[i].spans if s.strict] == expected(text), text
+
+
 def test_simhash_components_equal_brute_force(spark, docs, texts):
     prints = {i: simhash.fingerprint(t or "") for i, t in enumerate(texts)}
     group = {i: i for i in prints}
