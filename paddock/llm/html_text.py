@@ -17,12 +17,19 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from paddock.llm.texts import map_texts
 
-# Comments, elements whose content is never text of the page, and tags.
+# Comments and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|svg|iframe|select|button|object)\b.*?(?:</\1[^>]*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
+# A slash at the end that is not part of an unquoted value.
+SELF_CLOSED = re.compile(r"(?:^|[\s\"']|\s[^\s=\"']+)/\Z")
+# Elements whose content is no markup: it ends at their closing tag or with the page.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.IGNORECASE)
+       for tag in ("script", "style", "title", "textarea", "iframe")}
+# Elements whose content is markup but never text of the page; the value tells whether
+# they can hold each other.
+HIDDEN = {"svg": True, "object": True, "template": True, "noscript": False, "select": False, "button": False}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label
@@ -54,7 +61,7 @@ class Block(NamedTuple):
 def _evidence(tag: str, attributes: str, inherited: float, in_article: bool) -> float:
     if tag in ("article", "main"):
         return max(inherited, 0) + 3
-    if tag in ("nav", "aside", "footer", "form", "dialog", "menu") or tag == "header" and not in_article:
+    if tag in ("nav", "aside", "footer", "form", "dialog", "menu", "option") or tag == "header" and not in_article:
         return inherited - 12
     if tag in ("body", "html") or not attributes:
         return inherited
@@ -64,6 +71,42 @@ def _evidence(tag: str, attributes: str, inherited: float, in_article: bool) ->
     return inherited + 1.5 if names and ARTICLE_NAMES.search(names) else inherited
 
 
+def _markup(html: str) -> list[tuple[int, int, str, str, str]]:
+    """Start, end, slash of a closing tag, name and attributes of all markup in page order.
+    Comments, raw elements and self-closed hidden ones have no name."""
+    found = []
+    at = 0
+    while markup := MARKUP.search(html, at):
+        at = markup.end()
+        closing, tag, attributes = markup[1] or "", (markup[2] or "").lower(), markup[3] or ""
+        if tag in RAW or tag in HIDDEN:
+            empty = not closing and SELF_CLOSED.search(attributes)
+            if tag in RAW and not closing and not empty:
+                end = RAW[tag].search(html, at)
+                at = end.end() if end else len(html)
+            if tag in RAW or empty:
+                tag = ""
+        found.append((markup.start(), at, closing, tag, attributes))
+    return found
+
+
+def _closed(markup: list[tuple[int, int, str, str, str]]) -> set[int]:
+    """Places of the hidden elements' opening tags that have a closing tag.  Without one,
+    nothing tells where the page's text goes on, so the others hide nothing."""
+    found = set()
+    waiting: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    for start, _, closing, tag, _ in markup:
+        if tag in HIDDEN:
+            if closing:
+                found.update(waiting[tag][-1:])
+                del waiting[tag][-1:]
+            else:
+                if not HIDDEN[tag]:
+                    waiting[tag].clear()
+                waiting[tag].append(start)
+    return found
+
+
 def blocks(html: str) -> list[Block]:
     """Text blocks in page order: the text between two tags that are not inline."""
     found: list[Block] = []
@@ -81,17 +124,31 @@ def blocks(html: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    at = 0
-    for markup in MARKUP.finditer(html):
-        if markup.start() > at:
-            text = html[at:markup.start()]
+    at = hidden = 0  # hidden: depth of the outermost open element that hides its content
+    markup = _markup(html)
+    closed = _closed(markup)
+    for start, end, closing, tag, attributes in markup:
+        if start > at and not hidden:
+            text = html[at:start]
             pieces.append(text)
             linked += len(text) * (link > 0)
-        at = markup.end()
-        tag = markup[3]
-        if tag is None:
+        at = end
+        if not tag:
             continue
-        tag, closing = tag.lower(), markup[2]
+        if hidden or tag in HIDDEN:
+            if not closing:
+                if start in closed or hidden and tag not in VOID and tag not in INLINE:
+                    stack.append((tag, 0.0, False, 0))
+                    hidden = hidden or len(stack) - 1
+                continue
+            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
+            if depth >= hidden or not depth:
+                if depth:
+                    del stack[depth:]
+                    hidden *= depth > hidden
+                continue
+            del stack[hidden:]  # an element around the hidden one ends, and with it both
+            hidden = 0
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
@@ -106,11 +163,11 @@ def blocks(html: str) -> list[Block]:
                     del stack[depth:]
                     break
         elif tag not in VOID:
-            if stack[-1][0] in ("p", *HEADINGS) or stack[-1][0] == tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
+            if stack[-1][0] in ("p", "option", *HEADINGS) or stack[-1][0] == tag in ("li", "td", "th", "tr", "dt", "dd"):
                 stack.pop()  # these end where the next block begins
             _, evidence, in_article, _ = stack[-1]
             elements += 1
-            stack.append((tag, _evidence(tag, markup[4], evidence, in_article),
+            stack.append((tag, _evidence(tag, attributes, evidence, in_article),
                           in_article or tag in ("article", "main"), elements))
     pieces.append(html[at:])
     close()

@@ -221,6 +221,23 @@ def test_main_text_leaves_page_parts_out():
     assert html_text.main_text("") == html_text.main_text("<script>x()</script>") == ""
 
 
+@pytest.mark.parametrize("part", [
+    '<svg class="icon"/>', "<svg/>", "<svg viewBox='0 0 1 1'><title/><path d='M0'/></svg>", "<button>", "<noscript>", "<object data=x>",
+    "<select><option>Red<option>Blue", "<template/>", "<script src='a.js'/>", "<div><button>Share</div></button>",
+    "<svg><svg><text>Logo</text></svg><text>Logo</text></svg>", "<button type=button><div>Share</div> it</button>",
+    "<noscript><p>Please turn scripts on.</noscript>", "<script>if (a<b) '<p>'</script>", "<iframe src=/a/>Old browser.</iframe>"])
+def test_main_text_goes_on_after_hidden_elements(part):
+    first, last = "The first paragraph of the story is here.", "The last paragraph of the story is here."
+    page = f"<body><article><p>{first}</p>{part}<p>{last}</p></article></body>"
+    assert html_text.main_text(page) == f"{first}\n{last}"
+    assert html_text.main_text(f"<p>{first} <svg><text>Logo</text></svg>{last}") == f"{first} {last}"
+
+
+def test_elements_with_longer_names_are_not_hidden():
+    page = "<button-group><p>A paragraph in a custom element.</p></button-group><template-body>And one more sentence.</template-body>"
+    assert html_text.main_text(page) == "A paragraph in a custom element.\nAnd one more sentence."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     pick = random.Random(3)
     for _ in range(200):
