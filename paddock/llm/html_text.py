@@ -37,15 +37,26 @@ link mark meta nobr q rp rt ruby s samp small span strike strong sub sup time tt
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Names of page parts that are not the article, as whole words of class, id or role.
-ASIDE_NAMES = re.compile(r"""(?<!has-)(?<!with-)(?<!no-)(?<![a-z])(?:
-    ads?|advert\w*|adsense|banner|breadcrumbs?|captcha|comments?|comment-?list|commentary|consent|cookies?|copyright|
+# Names of page parts, as whole words of class, id or role.  A word may say whose part it is
+# and how it is boxed (site-footer, comment-list).  Others only mention a part: tag-politics
+# is a story's topic, and layout-sidebar-right holds the whole page.
+BOX = r"""(?:[-_]+(?:areas?|bar|block|body|box|buttons?|container|form|group|inner|items?|links?|list|posts?|section|slot|
+    text|title|unit|wrap|wrapper|[0-9][a-z0-9]*))*"""
+ASIDE = r"""(?:ads?|advert[a-z]*|adsense|banner|breadcrumbs?|captcha|comments?|commentlist|commentary|consent|cookies?|copyright|
     dialog|discussion|disqus|feedback|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|
-    notification|pager|pagination|popup|promo\w*|recommend\w*|related|replies|reply|respond|reviews?|search|share|
-    sharing|sidebar|sign-?up|skip|social|sponsor\w*|subscribe|subscription|tags?|toolbar|trending|widget)(?![a-z])""",
-                         re.IGNORECASE | re.VERBOSE)
-HEADER_NAMES = re.compile(r"(?<![a-z])(?:header|topbar|top-bar)(?![a-z])", re.IGNORECASE)
-ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:article|articlebody|content|entry|main|post|story|text)(?![a-z])", re.IGNORECASE)
+    notification|pager|pagination|popup|promo[a-z]*|recommend[a-z]*|related|replies|reply|respond|reviews?|search|share|
+    sharing|sidebar|sign-?up|skip|social|sponsor[a-z]*|subscribe|subscription|tags?|toolbar|trending|widget)"""
+ARTICLE = "(?:article|articlebody|content|entry|main|post|story)"
+
+
+def _words(pattern: str) -> re.Pattern:
+    return re.compile(rf"(?<!\S)(?:{pattern})(?!\S)", re.IGNORECASE | re.VERBOSE)
+
+
+ASIDE_NAMES = _words(rf"(?:(?:article|entry|main|post|primary|secondary|site)[-_]+)?{ASIDE}{BOX}(?:[-_]+{ASIDE}{BOX})*")
+HEADER_NAMES = _words(rf"(?:site[-_]+)?(?:header|topbar|top-bar){BOX}")
+ARTICLE_NAMES = _words(rf"{ARTICLE}(?:[-_]+{ARTICLE})*{BOX}")
+ARTICLE_HINTS = re.compile(rf"(?<![a-z])(?:{ARTICLE}|text)(?![a-z])", re.IGNORECASE)  # also inside longer words
 
 NEXT, SIBLING = 1.0, 1.0  # edge weights: next block; next block under the same parent
 
@@ -66,9 +77,11 @@ def _evidence(tag: str, attributes: str, inherited: float, in_article: bool) ->
     if tag in ("body", "html") or not attributes:
         return inherited
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-    if names and (ASIDE_NAMES.search(names) or not in_article and HEADER_NAMES.search(names)):
+    if ARTICLE_NAMES.search(names):
+        return inherited + 1.5
+    if ASIDE_NAMES.search(names) or not in_article and HEADER_NAMES.search(names):
         return inherited - 12
-    return inherited + 1.5 if names and ARTICLE_NAMES.search(names) else inherited
+    return inherited + 1.5 if ARTICLE_HINTS.search(names) else inherited
 
 
 def _markup(html: str) -> list[tuple[int, int, str, str, str]]:

@@ -238,6 +238,24 @@ def test_elements_with_longer_names_are_not_hidden():
     assert html_text.main_text(page) == "A paragraph in a custom element.\nAnd one more sentence."
 
 
+@pytest.mark.parametrize("names", [
+    'class="post hentry tag-politics"', 'id="page" class="layout-sidebar-right"', "class=content-sidebar-wrap", "class='no-comments'",
+    'class="right-sidebar"', 'id="main" class="search"', 'class="hentry category-reviews"', 'class="sticky-footer"'])
+def test_containers_that_mention_a_page_part_keep_their_text(names):
+    text = "The council met on Monday.\nIt agreed on a new budget for schools and roads.\nThe vote was close."
+    paragraphs = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    assert html_text.main_text(f"<body><div {names}>{paragraphs}</div></body>") == text
+
+
+@pytest.mark.parametrize("names", [
+    'class="ad"', 'id="ad-300x250"', 'class="site-footer"', 'class="post-comments"', 'class="comment-list"', 'class="related-posts"',
+    'class="c1 cookie-notice"', 'id="sidebar"', 'class="widget widget_text"', 'class="newsletter-sign-up"', 'role="navigation"'])
+def test_containers_named_as_a_page_part_are_left_out(names):
+    text = "The council met on Monday and agreed on a new budget."
+    other = "Thank you for reading this page, please come back soon."
+    assert html_text.main_text(f"<body><main><p>{text}</p></main><div {names}><p>{other}</p></div></body>") == text
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     pick = random.Random(3)
     for _ in range(200):
