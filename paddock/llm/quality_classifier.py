@@ -19,13 +19,14 @@ from paddock.llm.texts import Memo, map_texts
 
 BUCKETS = 1 << 18
 TRAINING_ROWS = 12_000  # labelled documents that the model is fitted on, at most
+PIECE = 40  # longer runs without white space count as several words of this length
 FEATURE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _word(word: str) -> int:
     """Two hashes in one number: of the word and of its shape."""
     shape = re.sub(r"(.)\1+", r"\1", "".join(
-        "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c for c in word[:40]))
+        "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c for c in word))
     return xxhash.xxh32_intdigest(word) << 32 | xxhash.xxh32_intdigest(shape)
 
 
@@ -36,6 +37,8 @@ def features(text: str) -> np.ndarray:
     """The distinct n-grams of a text as sorted bucket numbers: words, and one to
     three shapes in a row.  A word equal to the one before it has a shape of its own."""
     words = text.split()
+    if max(map(len, words), default=0) > PIECE:
+        words = [word[i:i + PIECE] for word in words for i in range(0, len(word), PIECE)]
     both = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
     shape = both & np.uint64(0xFFFFFFFF)
     shape[1:][both[1:] == both[:-1]] = 1

@@ -193,6 +193,13 @@ def test_classifier_on_held_out_documents(spark, data_dir):
     assert sum(r.predicted == r.quality for r in found) >= 0.95 * len(found) > 0
 
 
+def test_classifier_reads_long_runs_to_the_end():
+    # Made-up runs without white space.
+    for run in ("a" * 40 + "X9#" * 30, "今日は天気がいいので、" * 9 + "散歩に行きました。", "x" * 81):
+        pieces = " ".join(run[i:i + 40] for i in range(0, len(run), 40))
+        assert quality_classifier.features(f"see {run} now").tolist() == quality_classifier.features(f"see {pieces} now").tolist()
+
+
 def test_archives_return_what_was_written(spark, scratch):
     # Made-up pages: two equal payloads, an empty one, and no id.
     rows = [(1, "http://a.example/", "<p>one"), (2, None, "<p>one"), (3, "http://b.example/ü x", None), (None, "u", "é" * 99)]
