@@ -9,7 +9,9 @@ segments are frequent; only those segments are compared with themselves at every
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame, types as T
@@ -31,9 +33,9 @@ def frequent_segments(words: np.ndarray) -> Iterator[tuple[int, int]]:
     places = np.arange(len(words))
     segments = np.zeros(len(words), np.int64)
     while len(places):
-        _, group, count = np.unique(segments * (len(words) + 1) + words[places], return_inverse=True,
+        _, group, sizes = np.unique(segments * (len(words) + 1) + words[places], return_inverse=True,
                                     return_counts=True)
-        keep = count[group] >= REPEATS
+        keep = sizes[group] >= REPEATS
         places, before = places[keep], segments[keep]
         breaks = np.ones(len(places), bool)
         breaks[1:] = (np.diff(places) > 1) | (np.diff(before) != 0)
@@ -86,8 +88,8 @@ def lag_scan(words: np.ndarray) -> list[tuple[int, int, int]]:
 
 def find_runs(words: list[bytes]) -> list[tuple[int, int, int]]:
     """All runs of a text as (start, length, period), by start and period."""
-    names: dict[bytes, int] = {}
-    numbers = np.fromiter((names.setdefault(w, len(names)) for w in words), np.int64, len(words))
+    names: defaultdict[bytes, int] = defaultdict(count().__next__)
+    numbers = np.fromiter(map(names.__getitem__, words), np.int64, len(words))
     return sorted((start + a, length, period) for a, b in frequent_segments(numbers)
                   for start, length, period in lag_scan(numbers[a:b]))
 
