@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from paddock.llm import (byte_bpe, html_text, packing, pii, quality_classifier, quality_rules, simhash,
-                         token_counts, warc)
+from paddock.llm import (byte_bpe, html_text, packing, pii, quality_classifier, quality_rules,
+                         repeated_passages, simhash, token_counts, warc)
 from paddock.session import new_workspace
 
 SEQUENCE_TOKENS = 4096
@@ -89,3 +89,9 @@ def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_byte_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's ids and of the bytes they decode to."""
     return byte_bpe.round_trip_digests(_documents(spark, sf_dir), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of an earlier one, and a digest of the rest."""
+    found = repeated_passages.without_repeats(_documents(spark, sf_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
