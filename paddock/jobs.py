@@ -25,7 +25,7 @@ from paddock.operators.tables import (
     write_partition_overwrite,
 )
 from paddock.operators.versions import latest_versions
-from paddock.plans import batches, laps, pits, progress, qualifying, quality, seasons
+from paddock.plans import batches, corrections, laps, pits, progress, qualifying, quality, seasons
 from paddock.plans.current import current
 from paddock.plans.ingest import (
     catch_up,
@@ -38,10 +38,13 @@ from paddock.plans.marts import (
     CONSTRUCTOR_STANDINGS_SQL,
     DRIVER_STANDINGS_KEYS,
     DRIVER_STANDINGS_SQL,
+    RACE_RESULTS_COLUMNS,
     RACE_RESULTS_SQL,
+    REBUILD_RACE_RESULTS_SQL,
     constructor_standings,
     driver_standings,
     join_race_results,
+    points_only_ranks,
     race_results_as_of,
 )
 from paddock.plans.warehouse import Warehouse
@@ -246,14 +249,16 @@ def replay_old_delivery(spark: SparkSession, root: str, file_date: str = "2021-0
 # -- published tables ----------------------------------------------------------
 
 def _published(spark: SparkSession, root: str) -> Warehouse:
+    """Publish every delivery in date order; each refreshes only its own races and seasons."""
     source = _source(spark, root)
     wh = _warehouse(spark, "publish")
-    _seed_published(source, wh, None)
+    for d in _dates(source, (RESULTS,)):
+        batches.publish_delivered(source, wh, d)
     return wh
 
 
 def race_results(spark: SparkSession, root: str) -> DataFrame:
-    """Race results after every delivery was ingested and published in order."""
+    """Race results after every delivery was published in order."""
     return batches.presentation(_published(spark, root), "race_results")
 
 
@@ -267,12 +272,37 @@ def constructor_standings_job(spark: SparkSession, root: str) -> DataFrame:
     return batches.presentation(_published(spark, root), "constructor_standings")
 
 
+def refresh_stale_races(spark: SparkSession, root: str) -> DataFrame:
+    """Races whose details changed after publishing, published again."""
+    source = _source(spark, root)
+    wh = _warehouse(spark, "stale")
+    for e in (RESULTS, *batches.REFERENCED):
+        catch_up(source, e, wh)
+    _seed_published(source, wh, None)
+    return corrections.refresh_stale_races(source, wh)
+
+
+def withdraw_delivery(spark: SparkSession, root: str, file_date: str = "2021-04-18") -> DataFrame:
+    """Driver standings after one delivery was taken out of all tables again."""
+    source = _source(spark, root)
+    wh = _warehouse(spark, "withdraw")
+    _seed_processed(source, wh, None)
+    _seed_published(source, wh, None)
+    corrections.withdraw_delivery(source, wh, file_date)
+    return batches.presentation(wh, "driver_standings")
+
+
+def season_standings_ranked_by_points_only(spark: SparkSession, root: str) -> DataFrame:
+    """Driver standings with a second rank that leaves ties in points as ties."""
+    return points_only_ranks(driver_standings(race_results_as_of(_source(spark, root))))
+
+
 def rebuild_race_results(spark: SparkSession, root: str) -> DataFrame:
     """Race results rebuilt in full from the current processed tables."""
     source = _source(spark, root)
     return join_race_results(current(source, RESULTS), current(source, RACES),
                              current(source, CIRCUITS), current(source, DRIVERS),
-                             current(source, CONSTRUCTORS))
+                             current(source, CONSTRUCTORS)).select(*RACE_RESULTS_COLUMNS)
 
 
 def standings_movers(spark: SparkSession, root: str, file_date: str = "2021-06-06") -> DataFrame:
@@ -359,13 +389,27 @@ def conform_pit_stops(spark: SparkSession, root: str) -> DataFrame:
 # -- quality -------------------------------------------------------------------
 
 def validate_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Quality report per delivery and entity."""
-    return quality.validate_delivery(_source(spark, root))
+    """Quality report per delivery and entity, written to the warehouse."""
+    path = _warehouse(spark, "validate").state_path("quality_report")
+    quality.validate_delivery(_source(spark, root)).write.parquet(path)
+    return read_table(spark, path)
 
 
 def quarantine_results(spark: SparkSession, root: str) -> DataFrame:
-    """Current results that cannot be published, with the reason."""
-    return quality.quarantine_results(_source(spark, root))
+    """Set current results that cannot be published aside, with the reason, and publish the rest."""
+    source = _source(spark, root)
+    wh = _warehouse(spark, "quarantine")
+    quality.quarantine_results(source).write.parquet(wh.state_path("quarantine"))
+    aside = read_table(spark, wh.state_path("quarantine"))
+    clean = current(source, RESULTS).join(aside, "result_id", "left_anti")
+    write_full_overwrite(join_race_results(clean, *(current(source, e) for e in batches.REFERENCED)),
+                         wh.presentation_path("race_results"), SEASON)
+    return aside
+
+
+def race_results_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Results left out at each delivery as a reference was unknown."""
+    return quality.race_results_orphans(_source(spark, root))
 
 
 def late_results(spark: SparkSession, root: str) -> DataFrame:
@@ -547,10 +591,6 @@ def youngest_winners(spark: SparkSession, root: str) -> DataFrame:
                                     current(source, DRIVERS))
 
 
-def points_pivot_by_round(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.points_pivot_by_round(*_results_races(spark, root))
-
-
 def points_by_round(spark: SparkSession, root: str) -> DataFrame:
     return seasons.points_by_round(*_results_races(spark, root))
 
@@ -573,9 +613,7 @@ def championship_decided_race(spark: SparkSession, root: str) -> DataFrame:
 
 def driver_championship(spark: SparkSession, root: str) -> DataFrame:
     """Flagship report: who led each season's drivers' championship."""
-    return (batches.presentation(_published(spark, root), "driver_standings")
-            .where(F.col("rank") == 1))
-
+    return driver_standings(race_results_as_of(_source(spark, root))).where(F.col("rank") == 1)
 
 
 # -- reference SQL (DuckDB over the landing tables as views) ------------------
@@ -587,6 +625,13 @@ def as_of_sql(sql: str, upto: str) -> str:
                   lambda m: f"(SELECT * FROM {m.group(1)} WHERE file_date <= '{upto}')", sql)
 
 
+def without_sql(sql: str, file_date: str) -> str:
+    """Rewrite reference SQL to see every delivery but one."""
+    import re
+    return re.sub(r"\b(raw_[a-z_]+)\b",
+                  lambda m: f"(SELECT * FROM {m.group(1)} WHERE file_date <> '{file_date}')", sql)
+
+
 def _sql_dates() -> str:
     return "(" + " UNION ".join(f"SELECT DISTINCT file_date FROM {e.raw_table}"
                                 for e in ENTITIES) + ")"
@@ -657,6 +702,23 @@ def _process_batch_sql(d: str) -> str:
 INGEST_BATCH_SQL = _ingest_batch_sql("2021-04-18")
 PUBLISH_BATCH_SQL = _presentation_counts_sql("2021-05-09")
 PROCESS_BATCH_SQL = _process_batch_sql("2021-06-06")
+WITHDRAW_DELIVERY_SQL = without_sql(DRIVER_STANDINGS_SQL, "2021-04-18")
+
+def _row_sql(alias: str) -> str:
+    return "(" + ", ".join(f"{alias}.{c}" for c in RACE_RESULTS_COLUMNS if c != "created_date") + ")"
+
+
+REFRESH_STALE_RACES_SQL = f"""
+WITH old AS ({RACE_RESULTS_SQL.replace("SELECT raceId AS race_id,", "SELECT resultId, raceId AS race_id,")}),
+new AS ({REBUILD_RACE_RESULTS_SQL.replace("SELECT res.raceId AS", "SELECT res.resultId, res.raceId AS")}),
+published AS (SELECT raceId, max(file_date) AS published_on FROM raw_results GROUP BY raceId)
+SELECT coalesce(old.race_id, new.race_id) AS race_id, any_value(published_on) AS published_on,
+       count(*) FILTER (WHERE old.resultId = new.resultId) AS changed,
+       count(*) FILTER (WHERE old.resultId IS NULL) AS added, count(*) FILTER (WHERE new.resultId IS NULL) AS removed
+FROM old FULL JOIN new ON old.resultId = new.resultId
+JOIN published ON published.raceId = coalesce(old.race_id, new.race_id)
+WHERE {_row_sql("old")} IS DISTINCT FROM {_row_sql("new")}
+GROUP BY coalesce(old.race_id, new.race_id)"""
 
 STANDINGS_MOVERS_SQL = f"""
 WITH a AS ({as_of_sql(DRIVER_STANDINGS_SQL, "2021-06-06")}),

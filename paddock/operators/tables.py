@@ -25,10 +25,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from paddock.functions.columns import row_fingerprint
 from paddock.sources import storage
@@ -61,16 +62,18 @@ def _staging_prefix(path: str) -> str:
     return f"{path.rstrip('/')}__staging_"
 
 
-def _replace(df: DataFrame, path: str, partition_col: str | None, touched: list | None = None) -> None:
+def _replace(df: DataFrame, path: str, partition_col: str | None, touched: list | None = None,
+             may_empty: bool = True) -> None:
     """Replace the ``touched`` partitions of the table at ``path``, or all of it, by ``df``.
 
-    ``df`` may be derived from the table itself, as it is staged first.
+    ``df`` may be derived from the table itself, as it is staged first.  Without
+    ``may_empty`` the caller knows that ``df`` has rows for every touched partition.
     """
     spark = df.sparkSession
     staging = _staging_prefix(path) + uuid.uuid4().hex[:12]
     _write(df, staging, partition_col, "overwrite")
     emptied = []
-    if touched:
+    if touched and may_empty:
         filled = {r[0] for r in read_table(spark, staging, df.schema).select(partition_col).distinct().collect()}
         emptied = [v for v in touched if v not in filled]
     if emptied:
@@ -173,32 +176,50 @@ def conform_to_table(df: DataFrame, target: StructType, partition_col: str | Non
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
-def validate_keys(source: DataFrame, keys: Sequence[str], order: str = "file_date",
-                  partition_col: str | None = None) -> tuple[int, list | None]:
-    """Raise when a key is NULL or one key has two different rows per ``order``.
+@dataclass(frozen=True)
+class SourceKeys:
+    """What a write needs to know about its source: rows, faulty keys, partitions."""
+
+    rows: int
+    null_keys: int           # rows with a NULL in their key
+    conflicting_keys: int    # keys with different rows of one delivery
+    partitions: list         # partition values, NULL included
+
+    def check(self, name: str) -> None:
+        if self.null_keys or self.conflicting_keys:
+            raise UpsertKeyError(f"{name} has {self.null_keys} row(s) with a NULL key and "
+                                 f"{self.conflicting_keys} conflicting key(s)")
+
+
+def key_summary(source: DataFrame, keys: Sequence[str], order: str = "file_date",
+                partition: Column | None = None) -> DataFrame:
+    """The fields of ``SourceKeys`` in one row.
 
     Rows of one key and delivery are compared by a 64-bit fingerprint of the
     whole row (min and max fingerprint differ only when the rows differ), so
     the check is a single hash aggregation with map-side partial results
-    rather than a shuffle of every distinct row.  Returns the number of
-    distinct keys and, with ``partition_col``, the partition values of the
-    source, NULL included.
+    rather than a shuffle of every distinct row.
     """
-    any_null = F.lit(False)
+    null_key = F.lit(False)
     for k in keys:
-        any_null = any_null | F.col(k).isNull()
+        null_key = null_key | F.col(k).isNull()
     fingerprint = row_fingerprint(source.schema)
-    row = source.groupBy(*keys, order).agg(
-        F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi")).agg(
-        F.count_if(any_null).alias("null_keys"),
-        F.count_if(F.col("_lo") != F.col("_hi")).alias("conflicting_keys"),
-        F.count(F.lit(1)).alias("keys")).first()
-    if row["null_keys"] or row["conflicting_keys"]:
-        raise UpsertKeyError(
-            f"upsert source has {row['null_keys']} NULL key(s) and "
-            f"{row['conflicting_keys']} conflicting key(s) on {list(keys)}")
-    parts = [r[0] for r in source.select(partition_col).distinct().collect()] if partition_col else None
-    return int(row["keys"]), parts
+    value = (F.lit(None) if partition is None else partition).cast("string")
+    per_key = source.groupBy(*keys, order).agg(
+        F.min(fingerprint).alias("_lo"), F.max(fingerprint).alias("_hi"), F.count(F.lit(1)).alias("_rows"),
+        F.max(value).alias("_part"))
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(null_key, F.col("_rows"))), F.lit(0)).alias("null_keys"),
+        F.count_if(~null_key & (F.col("_lo") != F.col("_hi"))).alias("conflicting_keys"),
+        F.collect_set(F.struct(F.col("_part").alias("value"))).alias("partitions"))
+
+
+def source_keys(row, kind: DataType | None = None) -> SourceKeys:
+    """A row of ``key_summary``, with partition values turned back into ``kind``."""
+    number = isinstance(kind, IntegralType)
+    values = [int(p.value) if number and p.value is not None else p.value for p in row["partitions"]]
+    return SourceKeys(int(row["rows"]), int(row["null_keys"]), int(row["conflicting_keys"]), values)
 
 
 def _in_partitions(partition_col: str, values: Sequence) -> Column:
@@ -261,7 +282,7 @@ def clear_partitions(spark: SparkSession, path: str, schema: StructType, partiti
 
 def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
                   partition_col: str | None = None, order: str = "file_date",
-                  partition_follows_key: bool = False) -> None:
+                  partition_follows_key: bool = False, checked: SourceKeys | None = None) -> None:
     """Keyed upsert of ``source`` into the Parquet table at ``path``.
 
     Per key the row with the later ``order`` (delivery date) wins and the
@@ -272,12 +293,17 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
     the table; an empty source leaves an existing table untouched.
     ``partition_follows_key`` declares that the partition value
     is a function of the key, so rows cannot move between partitions and the
-    target need not be searched for them.
+    target need not be searched for them.  A caller that has summed up the keys
+    of this source already passes them as ``checked``; else one scan does.
     """
     spark = source.sparkSession
     finish_interrupted_write(spark, path)
-    source_keys, source_parts = validate_keys(source, keys, order, partition_col)
-    if source_keys == 0 and table_exists(spark, path):
+    if checked is None:
+        part = F.col(partition_col) if partition_col else None
+        kind = source.schema[partition_col].dataType if partition_col else None
+        checked = source_keys(key_summary(source, keys, order, part).first(), kind)
+    checked.check("upsert source")
+    if checked.rows == 0 and table_exists(spark, path):
         return                      # an empty delivery changes nothing
     src = _latest(source, keys, order)
     if not table_exists(spark, path):
@@ -286,7 +312,7 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
     target = read_table(spark, path, src.schema).select(*src.columns)
     touched = None
     if partition_col:
-        touched = list(source_parts)
+        touched = list(checked.partitions)
         if not partition_follows_key:
             moved = (target.join(src.select(*keys).distinct(), list(keys), "left_semi")
                      .select(partition_col).distinct())
@@ -298,7 +324,30 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
         .unionByName(src.withColumn("_from_source", F.lit(1))),
         keys, order, tiebreak="_from_source",
     ).drop("_from_source")
-    _replace(merged, path, partition_col, touched)
+    _replace(merged, path, partition_col, touched, may_empty=not partition_follows_key)
+
+
+def withdraw_rows(replacement: DataFrame, path: str, value: str, order: str = "file_date",
+                  partition_col: str | None = None) -> None:
+    """Take the rows whose ``order`` is ``value`` out of the table at ``path`` and put
+    ``replacement`` in their place.
+
+    Undoes an upsert: the replacement holds, for each key that the withdrawn source
+    had given its row, the version before it, if there was one.  Partitions without
+    such a row keep their files; a table that holds none is left as it is.
+    """
+    spark = replacement.sparkSession
+    finish_interrupted_write(spark, path)
+    target = read_table(spark, path, replacement.schema).select(*replacement.columns)
+    gone = target.where(F.col(order) == value)
+    if gone.isEmpty():
+        return
+    touched = None
+    if partition_col:
+        parts = gone.select(partition_col).union(replacement.select(partition_col)).distinct()
+        touched = [r[0] for r in parts.collect()]
+        target = target.where(_in_partitions(partition_col, touched))
+    _replace(target.where(~F.col(order).eqNullSafe(F.lit(value))).unionByName(replacement), path, partition_col, touched)
 
 
 def replace_groups(source: DataFrame, path: str, group_cols: Sequence[str],

@@ -14,6 +14,7 @@ from paddock.plans.ingest import processed_table_sql
 from paddock.plans.marts import (
     CONSTRUCTOR_STANDINGS_SQL,
     DRIVER_STANDINGS_SQL,
+    POINTS_ONLY_SQL,
     RACE_RESULTS_SQL,
     REBUILD_RACE_RESULTS_SQL,
 )
@@ -38,6 +39,12 @@ ORACLES: dict[str, str] = {
     "validate_delivery": quality.VALIDATE_DELIVERY_SQL,
     "quarantine_results": quality.QUARANTINE_RESULTS_SQL,
     "results_laps_check": laps.RESULTS_LAPS_CHECK_SQL,
+    "race_results_orphans": quality.RACE_RESULTS_ORPHANS_SQL,
+    "refresh_stale_races": jobs.REFRESH_STALE_RACES_SQL,
+    "withdraw_delivery": jobs.WITHDRAW_DELIVERY_SQL,
+    "season_standings_ranked_by_points_only": POINTS_ONLY_SQL,
+    "points_by_round": seasons.POINTS_BY_ROUND_SQL,
+    "points_pivot_by_round": seasons.POINTS_BY_ROUND_SQL,
     "late_results": quality.LATE_RESULTS_SQL,
     "standings_after_each_race": progress.STANDINGS_AFTER_EACH_RACE_SQL,
     "constructor_standings_after_each_race": progress.CONSTRUCTOR_STANDINGS_AFTER_EACH_RACE_SQL,

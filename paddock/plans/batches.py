@@ -1,8 +1,9 @@
 """Batch pipeline: ingest a delivery, publish it, process, backfill, resume.
 
 ``ingest_batch``   load all eight entities of one delivery (dimensions
-                   first); a delivery lacking an entity fails before any
-                   write, and any error propagates.
+                   first); a delivery that lacks an entity or has missing or
+                   conflicting keys in any of them fails before any write.
+``load_accepted``  load deliveries in order, leaving out those that fail.
 ``publish``        rebuild race_results for the races the delivery touched,
                    then re-rank the seasons those races belong to.
 ``process_batch``  ingest then publish, recording each completed step so a
@@ -24,7 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import sunday_on_or_before
-from paddock.operators.tables import finish_interrupted_write, read_table, replace_groups, table_exists
+from paddock.operators.tables import (
+    SourceKeys,
+    finish_interrupted_write,
+    read_table,
+    replace_groups,
+    table_exists,
+)
+from paddock.plans.current import current
 from paddock.plans.ingest import load_entity
 from paddock.plans.marts import (
     CONSTRUCTOR_STANDINGS_KEYS,
@@ -33,13 +41,26 @@ from paddock.plans.marts import (
     join_race_results,
     standings,
 )
+from paddock.plans.quality import InvalidDeliveryError, assert_valid, delivery_keys
 from paddock.plans.warehouse import Warehouse
 from paddock.sources import storage
 from paddock.sources.deliveries import MissingEntityError, RawSource
-from paddock.sources.entities import ENTITIES, RACE_BUCKET, RESULTS, Entity, race_bucket
+from paddock.sources.entities import (
+    CIRCUITS,
+    CONSTRUCTORS,
+    DRIVERS,
+    ENTITIES,
+    RACE_BUCKET,
+    RACES,
+    RESULTS,
+    Entity,
+    race_bucket,
+)
 
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings")
+REFERENCED = (RACES, CIRCUITS, DRIVERS, CONSTRUCTORS)   # what a race result is joined to
 SEASON = "race_year"
+_VALIDATION_SCHEMA = "file_date string, table_name string, row_count bigint, null_keys bigint, conflicting_keys bigint"
 
 
 def ingest_batch(source: RawSource, warehouse: Warehouse, file_date: str,
@@ -53,18 +74,50 @@ def ingest_batch(source: RawSource, warehouse: Warehouse, file_date: str,
     missing = source.missing(file_date, entities)
     if missing:
         raise MissingEntityError(f"delivery {file_date} lacks {missing}; nothing was loaded")
+    keys = delivery_keys(source, file_date, entities)
+    record_validation(warehouse, file_date, keys)
+    assert_valid(keys, file_date)
     summary = []
     for e in entities:
-        delivered = source.delivery(e, file_date).count() if summarize else None
-        load_entity(source, e, file_date, warehouse, loaded_at=loaded_at)
+        load_entity(source, e, file_date, warehouse, loaded_at=loaded_at, checked=keys[e.name])
         if summarize:
-            summary.append((e.name, delivered, warehouse.processed(e.name).count()))
+            summary.append((e.name, keys[e.name].rows, warehouse.processed(e.name).count()))
     if not summarize:
         return None
     return warehouse.spark.createDataFrame(
         summary, "table_name string, rows_in_delivery bigint, rows_after bigint")
 
 
+def record_validation(warehouse: Warehouse, file_date: str, keys: dict[str, SourceKeys]) -> None:
+    """Append what the gate found in one delivery to the validation report."""
+    rows = [(file_date, name, k.rows, k.null_keys, k.conflicting_keys) for name, k in keys.items()]
+    warehouse.spark.createDataFrame(rows, _VALIDATION_SCHEMA).coalesce(1).write.mode("append").parquet(
+        warehouse.state_path("validation"))
+
+
+def load_accepted(source: RawSource, warehouse: Warehouse, dates: list[str]) -> DataFrame:
+    """Load deliveries oldest first; one that fails the gate leaves no row in any table
+    and doesn't stop later ones.
+
+    One row per delivery: ``accepted``, its ``null_keys`` and ``conflicting_keys`` over
+    all entities, and ``results_after``, the rows of the processed results by then.
+    """
+    accepted = []
+    for d in sorted(dates):
+        try:
+            ingest_batch(source, warehouse, d, summarize=False)
+            ok = True
+        except InvalidDeliveryError:
+            ok = False
+        accepted.append((d, ok, warehouse.row_count(warehouse.processed_path("results"))))
+    spark = warehouse.spark
+    # A delivery that was checked again after a stopped run has several equal reports.
+    faults = read_table(spark, warehouse.state_path("validation")).distinct().groupBy("file_date").agg(
+        F.sum("null_keys").alias("null_keys"), F.sum("conflicting_keys").alias("conflicting_keys"))
+    return spark.createDataFrame(accepted, "file_date string, accepted boolean, results_after bigint").join(
+        faults, "file_date").select("file_date", "accepted", "null_keys", "conflicting_keys", "results_after")
+
+
 def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None,
             source: RawSource | None = None) -> bool:
     """Refresh the presentation tables for delivery ``file_date``.
@@ -80,19 +133,41 @@ def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None,
     to, before and after the rebuild.  Returns False when the delivery holds
     no results, in which case nothing changes.
     """
-    spark = warehouse.spark
-    for name in PRESENTATION_TABLES:
-        finish_interrupted_write(spark, warehouse.presentation_path(name))
     results_path = warehouse.processed_path("results")
+    spark = warehouse.spark
     results = (read_table(spark, results_path) if storage.has_data_files(spark, results_path)
                else warehouse.processed("results"))
     if source is not None:
-        delivered = source.delivery(RESULTS, file_date).select("resultId").distinct()
-        touched = (source.upto(RESULTS, file_date).join(delivered, "resultId", "left_semi")
-                   .select(F.col("raceId").alias("race_id")).distinct())
+        touched = touched_races(source, file_date)
     else:
         touched = results.where(F.col("file_date") == file_date).select("race_id").distinct()
-    races = warehouse.processed("races")
+    return refresh_races(warehouse, touched, results, *(warehouse.processed(e.name) for e in REFERENCED), created_at)
+
+
+def publish_delivered(source: RawSource, warehouse: Warehouse, file_date: str) -> bool:
+    """Like ``publish``, for a warehouse without processed tables: current rows are
+    taken from the deliveries up to ``file_date``."""
+    return refresh_races(warehouse, touched_races(source, file_date),
+                         *(current(source, e, file_date) for e in (RESULTS, *REFERENCED)))
+
+
+def touched_races(source: RawSource, file_date: str) -> DataFrame:
+    """Races of a delivery's results, and those that earlier versions of them named."""
+    delivered = source.delivery(RESULTS, file_date).select("resultId").distinct()
+    return (source.upto(RESULTS, file_date).join(delivered, "resultId", "left_semi")
+            .select(F.col("raceId").alias("race_id")).distinct())
+
+
+def refresh_races(warehouse: Warehouse, touched: DataFrame, results: DataFrame, races: DataFrame,
+                  circuits: DataFrame, drivers: DataFrame, constructors: DataFrame,
+                  created_at: str | None = None) -> bool:
+    """Rebuild the ``touched`` races (``race_id``) and re-rank their seasons.
+
+    The other frames are current processed-shaped rows.  Returns False if no race is touched.
+    """
+    spark = warehouse.spark
+    for name in PRESENTATION_TABLES:
+        finish_interrupted_write(spark, warehouse.presentation_path(name))
     rr_path = warehouse.presentation_path("race_results")
     # seasons of the touched races now, where their published rows sit, and
     # the race-range partitions of the processed results that hold them
@@ -106,13 +181,11 @@ def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None,
     if not any(r["_touched"] for r in found):
         return False
     seasons = sorted({r[SEASON] for r in found if r[SEASON] is not None})
-    buckets = sorted({r["_bucket"] for r in found if r["_bucket"] is not None})
     if RACE_BUCKET in results.columns:
+        buckets = sorted({r["_bucket"] for r in found if r["_bucket"] is not None})
         results = results.where(F.col(RACE_BUCKET).isin(buckets)).drop(RACE_BUCKET)
-    rebuilt = join_race_results(
-        results.join(touched, "race_id", "left_semi"), races,
-        warehouse.processed("circuits"), warehouse.processed("drivers"),
-        warehouse.processed("constructors"), created_at)
+    rebuilt = join_race_results(results.join(touched, "race_id", "left_semi"), races, circuits, drivers,
+                                constructors, created_at)
     replace_groups(rebuilt, rr_path, ["race_id"], partition_col=SEASON, groups=touched,
                    partitions=seasons)
     refresh_standings(warehouse, seasons)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions import load_timestamp
-from paddock.operators.tables import upsert_by_key, write_full_overwrite
+from paddock.operators.tables import SourceKeys, upsert_by_key, write_full_overwrite
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.deliveries import RawSource
 from paddock.sources.entities import RACE_BUCKET, Entity, race_bucket
@@ -38,21 +38,25 @@ def processed_columns(entity: Entity) -> list[str]:
 
 
 def load_rows(rows: DataFrame, entity: Entity, warehouse: Warehouse,
-              mode: str = "upsert") -> None:
+              mode: str = "upsert", checked: SourceKeys | None = None) -> None:
     """Write already reshaped rows of ``entity`` into its processed table."""
     path = warehouse.processed_path(entity.name)
     if mode == "overwrite":
         write_full_overwrite(rows, path, entity.partition_column)
         return
     upsert_by_key(rows, path, list(entity.key), entity.partition_column,
-                  partition_follows_key="race_id" in entity.key)
+                  partition_follows_key="race_id" in entity.key, checked=checked)
 
 
 def load_entity(source: RawSource, entity: Entity, file_date: str, warehouse: Warehouse,
-                mode: str = "upsert", loaded_at: str | None = None) -> None:
-    """Load one entity of one delivery (``mode`` is ``upsert`` or ``overwrite``)."""
+                mode: str = "upsert", loaded_at: str | None = None,
+                checked: SourceKeys | None = None) -> None:
+    """Load one entity of one delivery (``mode`` is ``upsert`` or ``overwrite``).
+
+    ``checked`` are its keys where the caller has checked them already.
+    """
     raw = source.delivery(entity, file_date)
-    load_rows(processed_rows(raw, entity, loaded_at), entity, warehouse, mode)
+    load_rows(processed_rows(raw, entity, loaded_at), entity, warehouse, mode, checked)
 
 
 def catch_up(source: RawSource, entity: Entity, warehouse: Warehouse,

@@ -64,19 +64,23 @@ def _team_side(constructors: DataFrame, *extra: str) -> DataFrame:
 
 def _result_side(results: DataFrame) -> DataFrame:
     return results.select(
-        "race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
+        "result_id", "race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
         "fastest_lap_time", F.col("time").alias("race_time"), "points",
         "position", "file_date")
 
 
 def _final(df: DataFrame, created_at: str | None) -> DataFrame:
-    return df.withColumn("created_date", load_timestamp(created_at)).select(*RACE_RESULTS_COLUMNS)
+    return df.withColumn("created_date", load_timestamp(created_at)).select("result_id", *RACE_RESULTS_COLUMNS)
 
 
 def join_race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                       drivers: DataFrame, constructors: DataFrame,
                       created_at: str | None = None) -> DataFrame:
-    """Race results from processed-shaped current tables (inner joins)."""
+    """Race results from processed-shaped current tables (inner joins).
+
+    ``result_id`` comes first; readers of the published table don't see it, but it
+    lets a later run compare published rows with fresh ones.
+    """
     race_loc = _race_side(races).join(_circuit_side(circuits), "circuit_id")
     out = (_result_side(results)
            .join(race_loc, "race_id")
@@ -164,6 +168,13 @@ def driver_standings(race_results: DataFrame) -> DataFrame:
     return standings(race_results, DRIVER_STANDINGS_KEYS)
 
 
+def points_only_ranks(table: DataFrame) -> DataFrame:
+    """Driver standings plus ``points_rank``, which ignores wins."""
+    by_points = rank_by_levels(table.withColumnRenamed("rank", "_rank"), table.columns[0], ["total_points"])
+    return by_points.select(*DRIVER_STANDINGS_KEYS, "total_points", "wins", F.col("_rank").alias("rank"),
+                            F.col("rank").alias("points_rank"))
+
+
 def constructor_standings(race_results: DataFrame) -> DataFrame:
     return standings(race_results, CONSTRUCTOR_STANDINGS_KEYS)
 
@@ -235,3 +246,8 @@ SELECT res.raceId AS race_id, ra.year AS race_year, ra.name AS race_name,
        current_timestamp AS created_date
 FROM res JOIN ra ON ra.raceId = res.raceId JOIN c ON c.circuitId = ra.circuitId
 JOIN d ON d.driverId = res.driverId JOIN t ON t.constructorId = res.constructorId"""
+
+
+POINTS_ONLY_SQL = f"""
+SELECT *, rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST)::INTEGER AS points_rank
+FROM ({DRIVER_STANDINGS_SQL})"""

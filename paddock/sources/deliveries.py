@@ -155,7 +155,34 @@ class DeliveryFolders:
         return out
 
 
-RawSource = LandingTables | DeliveryFolders
+class WithoutDelivery:
+    """Another source's deliveries except one, such as one that was withdrawn."""
+
+    def __init__(self, source: LandingTables | DeliveryFolders, file_date: str):
+        self.source, self.file_date, self.spark = source, file_date, source.spark
+
+    def _others(self, df: DataFrame) -> DataFrame:
+        return df.where(F.col("file_date") != self.file_date)
+
+    def all(self, entity: Entity) -> DataFrame:
+        return self._others(self.source.all(entity))
+
+    def delivery(self, entity: Entity, file_date: str) -> DataFrame:
+        return self._others(self.source.delivery(entity, file_date))
+
+    def upto(self, entity: Entity, file_date: str | None) -> DataFrame:
+        return self._others(self.source.upto(entity, file_date))
+
+    def dates(self, entities: tuple[Entity, ...] = ENTITIES) -> DataFrame:
+        return self._others(self.source.dates(entities))
+
+    def missing(self, file_date: str, entities: tuple[Entity, ...] = ENTITIES) -> list[str]:
+        if file_date == self.file_date:
+            return [e.name for e in entities]
+        return self.source.missing(file_date, entities)
+
+
+RawSource = LandingTables | DeliveryFolders | WithoutDelivery
 
 
 def scan_batch_folder(spark: SparkSession, root: str, file_date: str, entity: Entity) -> DataFrame:

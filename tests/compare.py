@@ -33,7 +33,7 @@ def _cell(v):
     if hasattr(v, "asDict"):
         v = v.asDict()
     if isinstance(v, dict):
-        return str(tuple(_cell(x) for x in v.values()))
+        return str(sorted((str(k), _cell(x)) for k, x in v.items()))
     if isinstance(v, bool) or type(v).__name__ == "bool_":
         return str(bool(v))
     if isinstance(v, (int, float, decimal.Decimal)) or hasattr(v, "dtype"):

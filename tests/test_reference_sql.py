@@ -31,12 +31,13 @@ JOBS = {
     "write_partition_overwrite": jobs.lap_times_by_season,
     "conform_to_table": jobs.conform_pit_stops,
     "driver_championship": jobs.driver_championship,
+    "points_pivot_by_round": jobs.points_by_round,
 }
 SLOW = {"backfill_batches", "resume_backfill"}
 # jobs that replay deliveries through real table writes: checked on one scale
 WRITERS = {n for n in ORACLES if n.startswith("ingest_")} | {
     "driver_championship", "publish_batch", "process_batch", "replay_old_delivery", "replace_groups",
-    "write_partition_overwrite", "full_reload_drivers"}
+    "write_partition_overwrite", "full_reload_drivers", "withdraw_delivery"}
 
 
 def _job(name):
