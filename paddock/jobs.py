@@ -25,7 +25,19 @@ from paddock.operators.tables import (
     write_partition_overwrite,
 )
 from paddock.operators.versions import latest_versions
-from paddock.plans import batches, corrections, laps, pits, progress, qualifying, quality, seasons
+from paddock.plans import (
+    batches,
+    corrections,
+    forecasts,
+    laps,
+    pits,
+    progress,
+    qualifying,
+    quality,
+    ratings,
+    seasons,
+    strategy,
+)
 from paddock.plans.current import current
 from paddock.plans.ingest import (
     catch_up,
@@ -511,6 +523,16 @@ def team_pit_median(spark: SparkSession, root: str) -> DataFrame:
                                 current(source, RACES))
 
 
+def pit_undercuts(spark: SparkSession, root: str) -> DataFrame:
+    source = _source(spark, root)
+    return strategy.pit_undercuts(current(source, PIT_STOPS), current(source, LAP_TIMES))
+
+
+def stint_pace(spark: SparkSession, root: str) -> DataFrame:
+    source = _source(spark, root)
+    return strategy.stint_pace(current(source, LAP_TIMES), current(source, PIT_STOPS))
+
+
 def qualifying_best_time(spark: SparkSession, root: str) -> DataFrame:
     return qualifying.qualifying_best_time(current(_source(spark, root), QUALIFYING))
 
@@ -595,6 +617,15 @@ def points_by_round(spark: SparkSession, root: str) -> DataFrame:
     return seasons.points_by_round(*_results_races(spark, root))
 
 
+def driver_rating_by_teammates(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.driver_rating(current(_source(spark, root), RESULTS))
+
+
+def predict_podiums(spark: SparkSession, root: str, season: int = 2021) -> DataFrame:
+    """Podium chances of every car of ``season``."""
+    return forecasts.predict_podiums(*_results_races(spark, root), current(_source(spark, root), QUALIFYING), season)
+
+
 def win_streaks(spark: SparkSession, root: str) -> DataFrame:
     return progress.win_streaks(*_results_races(spark, root))
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from paddock.operators.tables import read_table, replace_groups, withdraw_rows
 from paddock.operators.versions import latest_versions
-from paddock.plans.batches import REFERENCED, SEASON, refresh_standings
+from paddock.plans.batches import REFERENCED, SEASON, completed_steps, record_step, refresh_standings
 from paddock.plans.ingest import processed_rows
 from paddock.plans.marts import RACE_RESULTS_COLUMNS, join_race_results, race_results_as_of
 from paddock.plans.warehouse import Warehouse
-from paddock.sources.deliveries import RawSource, WithoutDelivery
+from paddock.sources.deliveries import RawSource, WithoutDeliveries
 from paddock.sources.entities import ENTITIES, RESULTS, Entity
 
 _COMPARED = [c for c in RACE_RESULTS_COLUMNS if c != "created_date"]
@@ -97,10 +97,11 @@ def withdraw_delivery(source: RawSource, warehouse: Warehouse, file_date: str) -
 
     Corrections from later deliveries stay.  A date that was never delivered, or is
     withdrawn already, changes nothing.  A run that stops midway is finished by running
-    it again.  Leave the delivery out of ``source`` afterwards (``WithoutDelivery``), or
-    the next backfill brings it back.
+    it again.  The progress log keeps the date, so that later withdrawals leave it out too.
     """
-    others = WithoutDelivery(source, file_date)
+    if (file_date, "withdraw") not in completed_steps(warehouse):
+        record_step(warehouse, file_date, "withdraw")
+    others = WithoutDeliveries(source, *(d for d, step in completed_steps(warehouse) if step == "withdraw"))
     for entity in ENTITIES:
         withdraw_entity(others, entity, warehouse, file_date)
     _publish_again(warehouse, race_results_as_of(others), "withdrawn_races")

@@ -155,14 +155,14 @@ class DeliveryFolders:
         return out
 
 
-class WithoutDelivery:
-    """Another source's deliveries except one, such as one that was withdrawn."""
+class WithoutDeliveries:
+    """Another source's deliveries except some, such as those that were withdrawn."""
 
-    def __init__(self, source: LandingTables | DeliveryFolders, file_date: str):
-        self.source, self.file_date, self.spark = source, file_date, source.spark
+    def __init__(self, source: LandingTables | DeliveryFolders, *file_dates: str):
+        self.source, self.file_dates, self.spark = source, file_dates, source.spark
 
     def _others(self, df: DataFrame) -> DataFrame:
-        return df.where(F.col("file_date") != self.file_date)
+        return df.where(~F.col("file_date").isin(*self.file_dates))
 
     def all(self, entity: Entity) -> DataFrame:
         return self._others(self.source.all(entity))
@@ -177,12 +177,12 @@ class WithoutDelivery:
         return self._others(self.source.dates(entities))
 
     def missing(self, file_date: str, entities: tuple[Entity, ...] = ENTITIES) -> list[str]:
-        if file_date == self.file_date:
+        if file_date in self.file_dates:
             return [e.name for e in entities]
         return self.source.missing(file_date, entities)
 
 
-RawSource = LandingTables | DeliveryFolders | WithoutDelivery
+RawSource = LandingTables | DeliveryFolders | WithoutDeliveries
 
 
 def scan_batch_folder(spark: SparkSession, root: str, file_date: str, entity: Entity) -> DataFrame:

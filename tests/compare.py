@@ -37,7 +37,7 @@ def _cell(v):
     if isinstance(v, bool) or type(v).__name__ == "bool_":
         return str(bool(v))
     if isinstance(v, (int, float, decimal.Decimal)) or hasattr(v, "dtype"):
-        f = float(v)
+        f = round(float(v), 3)
         return str(int(f)) if f.is_integer() else f"{f:.3f}"
     if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
         t = pd.Timestamp(v)
@@ -53,11 +53,19 @@ def canonical(df: pd.DataFrame, drop: set[str]) -> pd.DataFrame:
     return out.fillna("<null>").sort_values(list(out.columns)).reset_index(drop=True)
 
 
+def _alike(a: str, b: str) -> bool:
+    """Equal, or numbers that rounding to three places sets apart."""
+    try:
+        return a == b or abs(float(a) - float(b)) < 0.0015
+    except ValueError:
+        return False
+
+
 def assert_same(got: pd.DataFrame, want: pd.DataFrame, drop: set[str]) -> None:
     assert list(got.columns) == list(want.columns)
     a, b = canonical(got, drop), canonical(want, drop)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
-    diff = (a != b).any(axis=1)
+    diff = pd.Series([not all(map(_alike, x, y)) for x, y in zip(a.values, b.values)], dtype=bool)
     if diff.any():
         i = int(diff.idxmax())
         raise AssertionError(f"{int(diff.sum())} rows differ, e.g. {a.iloc[i].to_dict()} "
