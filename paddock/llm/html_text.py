@@ -58,6 +58,12 @@ HEADER_NAMES = _words(rf"(?:site[-_]+)?(?:header|topbar|top-bar){BOX}")
 ARTICLE_NAMES = _words(rf"{ARTICLE}(?:[-_]+{ARTICLE})*{BOX}")
 ARTICLE_HINTS = re.compile(rf"(?<![a-z])(?:{ARTICLE}|text)(?![a-z])", re.IGNORECASE)  # also inside longer words
 
+# Headings of reader comments, alone or with their number.
+COMMENTS = re.compile(
+    r"(?:[0-9]+\s+|(?:all|reader|user)\s+)?(?:comments?|replies|responses|discussion|kommentare?|commentaires?|comentarios?)"
+    r"(?:\s*[(:]?\s*[0-9]*\s*\)?)?|(?:leave|post|add|write)\s+a\s+(?:comment|reply)", re.IGNORECASE)
+
+HARD = -6.0  # evidence below this comes from a tag or name that is no part of the text
 NEXT, SIBLING = 1.0, 1.0  # edge weights: next block; next block under the same parent
 
 
@@ -69,6 +75,25 @@ class Block(NamedTuple):
     heading: bool
 
 
+def _page_forms(html: str, markup: list[tuple[int, int, str, str, str]]) -> set[int]:
+    """Places of the forms that hold paragraphs and most of the page's text.  Some systems
+    put every page into one; it says nothing about its content."""
+    forms: list[tuple[int, int, int]] = []   # place, text up to its beginning, text inside
+    text = at = paragraphs = 0
+    begun: tuple[int, int, int] | None = None
+    for start, end, closing, tag, _ in [*markup, (len(html), len(html), "/", "form", "")]:
+        text += len(html[at:start].strip())
+        at = end
+        paragraphs += tag in ("p", "article", "main")
+        if tag == "form" and closing and begun:
+            if paragraphs > begun[2]:
+                forms.append((begun[0], begun[1], text - begun[1]))
+            begun = None
+        elif tag == "form" and not closing and not begun:
+            begun = (start, text, paragraphs)
+    return {place for place, _, inside in forms if 2 * inside > text}
+
+
 def _evidence(tag: str, attributes: str, inherited: float, in_article: bool) -> float:
     if tag in ("article", "main"):
         return max(inherited, 0) + 3
@@ -134,12 +159,17 @@ def blocks(html: str) -> list[Block]:
             tag, evidence, _, number = stack[-1]
             parent = stack[-2][3] if len(stack) > 1 else number
             found.append(Block(text, parent, evidence, min(linked, len(text)), tag in HEADINGS))
+            if tag in HEADINGS and len(stack) > 2 and COMMENTS.fullmatch(text):
+                # The heading and what follows it in the same element are the comments.
+                found[-1] = found[-1]._replace(evidence=evidence - 12)
+                around, inherited, *rest = stack[-2]
+                stack[-2] = (around, inherited - 12, *rest)
         pieces.clear()
         linked = 0
 
     at = hidden = 0  # hidden: depth of the outermost open element that hides its content
     markup = _markup(html)
-    closed = _closed(markup)
+    closed, plain = _closed(markup), _page_forms(html, markup)
     for start, end, closing, tag, attributes in markup:
         if start > at and not hidden:
             text = html[at:start]
@@ -180,7 +210,7 @@ def blocks(html: str) -> list[Block]:
                 stack.pop()  # these end where the next block begins
             _, evidence, in_article, _ = stack[-1]
             elements += 1
-            stack.append((tag, _evidence(tag, attributes, evidence, in_article),
+            stack.append((tag, evidence if start in plain else _evidence(tag, attributes, evidence, in_article),
                           in_article or tag in ("article", "main"), elements))
     pieces.append(html[at:])
     close()
@@ -195,12 +225,13 @@ def preference(block: Block) -> float:
 
 
 def edges(found: list[Block]) -> list[dict[int, float]]:
-    """Smoothness: every block with the next one, and with the next under its parent."""
+    """Smoothness: every block with the next one, and with the next under its parent.
+    A page part that is known not to be text, such as a header, weighs on its own blocks only."""
     near: list[dict[int, float]] = [{} for _ in found]
     last: dict[int, int] = {}
     for i, block in enumerate(found):
         for j, weight in ((i - 1, NEXT), (last.get(block.parent, -1), SIBLING)):
-            if j >= 0:
+            if j >= 0 and (block.evidence < HARD) == (found[j].evidence < HARD):
                 near[i][j] = near[j][i] = near[i].get(j, 0) + weight
         last[block.parent] = i
     return near

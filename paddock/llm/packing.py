@@ -16,6 +16,7 @@ import functools
 import os
 from array import array
 from collections.abc import Iterator
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -43,9 +44,10 @@ def _known_words(tokenizer_file: str) -> Memo:
 
     def encode(word: str) -> bytes:
         # Signs after a letter are a token run of their own, so that a word shares
-        # one encoding with and without them.
+        # one encoding with and without them.  In normal form a letter may end in a mark,
+        # which the signs would join.
         bare = word.rstrip("!.,|*#$%&")
-        if bare != word and bare and bare.lower()[-1].isalnum():
+        if bare != word and bare and normalize("NFC", bare).lower()[-1].isalnum():
             return known[bare] + known[word[len(bare):]]
         if word.isalpha() and max(word) < "\u0130":
             # Letters alone are one pre-token, and these have no other normal form than

@@ -11,6 +11,7 @@ patterns, of which there is a fixed number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -60,8 +61,13 @@ LABELERS = ("pattern", "gazetteer", "context", "edges")
 FEATURES = ("spaced", "repetitive", "joined_before", "joined_after", "speaks_for", "speaks_against")
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Start, end (code points, exclusive) and value of every match from left to right."""
+def matches(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
+    """Start, end (code points, exclusive) and value of every match whose value passes
+    ``keep``, from left to right.
+
+    Others are passed over at once: the list is copied at each match, so it has to stay short
+    in a text full of numbers.
+    """
     between = F.transform(F.split(text, pattern, -1), F.length)
     pairs = F.zip_with(between, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
@@ -69,8 +75,9 @@ def matches(text: Column, pattern: str) -> Column:
     def extend(found: Column, pair: Column) -> Column:
         start = found["at"] + pair["gap"]
         end = start + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("spans"))
+        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        spans = F.when(keep(pair["value"]), F.concat(found["spans"], F.array(span))).otherwise(found["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     return F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()),
                        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")), extend,
@@ -100,14 +107,12 @@ def valid(kind: str, value: Column) -> Column:
 
 
 def strict_spans(text: Column, kind: str) -> Column:
-    found = F.filter(matches(text, STRICT[kind]), lambda span: valid(kind, span["value"]))
+    found = matches(text, STRICT[kind], lambda value: valid(kind, value))
     return F.when(text.rlike(HINT[kind]), found).otherwise(F.array().cast(SPAN))
 
 
 def loose_spans(text: Column, kind: str) -> Column:
-    found = matches(text, LOOSE[kind])
-    if kind == "card":
-        found = F.filter(found, lambda span: valid(kind, span["value"]))
+    found = matches(text, LOOSE[kind], lambda value: valid(kind, value) if kind == "card" else F.lit(True))
     return F.when(text.rlike(HINT[kind]), found).otherwise(F.array().cast(SPAN))
 
 

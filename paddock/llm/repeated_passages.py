@@ -178,11 +178,13 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id",
     same = ["key", "version"]
     firsts = stored(found.groupBy("digest").agg(F.min("key").alias("key"), F.min("version").alias("version")), "firsts")
     anchors = found.join(firsts, [*same, "digest"], "left_semi").select(*same, F.explode("anchors").alias("anchor"))
-    shared = anchors.groupBy("anchor").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b")
+    # Stored, here and below, so that the join may split a phrase or window that very many rows share.
+    shared = stored(anchors.groupBy("anchor").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b"), "shared")
     flagged = anchors.join(shared, "anchor", "left_semi").groupBy(*same).agg(F.collect_set("anchor").alias("shared"))
     windows = stored(_windows(rows.join(flagged, same), window), "windows")
-    groups = windows.groupBy("high", "low").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-    repeats = windows.join(groups.where("first < last"), ["high", "low"]).where("key > first").groupBy(*same).agg(
+    groups = stored(windows.groupBy("high", "low").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+                    .where("first < last").drop("last"), "groups")
+    repeats = windows.join(groups, ["high", "low"]).where("key > first").groupBy(*same).agg(
         F.collect_list("place").alias("places"))
     marks = firsts.drop("digest").join(repeats, same, "left").select(
         *same, F.coalesce("places", F.array().cast("array<int>")).alias("places"))

@@ -8,6 +8,7 @@ import base64
 import itertools
 import random
 import re
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -76,6 +77,19 @@ def test_word_ids_equal_the_library(texts):
         assert ids == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_signs_after_any_letter_get_the_library_ids():
+    from tokenizers import Tokenizer
+    file = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(file)
+    letters = [c for c in map(chr, range(0x110000)) if unicodedata.category(c)[0] in "LMN" and not 0xAC00 <= ord(c) < 0xD7A4
+               and not 0x3400 <= ord(c) < 0xA000 and ord(c) < 0x20000]
+    for sign in "., |":
+        for start in range(0, len(letters), 5_000):
+            text = " ".join(f"a{c}{sign}" for c in letters[start:start + 5_000])
+            ids = np.frombuffer(packing.token_ids(text, file), "<u4").tolist()
+            assert ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once_without_gaps(docs, texts):
     rows = packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json"), 128, 1).collect()
     sequences, pieces = defaultdict(list), defaultdict(list)
@@ -287,3 +301,25 @@ def test_empty_tables(spark):
                    quality_rules.judged(none), pii.personal_data(none), simhash.near_duplicates(none),
                    minhash.signatures(none), html_text.extract_text(none), quality_classifier.scores(none, model, 0.3)):
         assert result.count() == 0
+
+
+def test_texts_full_of_numbers_are_searched_quickly(spark):
+    text = " ".join(f"{n % 97}.{n}" for n in range(100_000)) + " call +1 212 555 0101 now"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = pii.personal_data(docs).first().spans
+    assert [text[s.start:s.end] for s in spans if s.strict and s.kind == "phone"] == ["+1 212 555 0101"]
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<body><form action=x><h1>A title</h1><p>The whole page is in a form, as some systems write it.</p>"
+     "<p>It has two paragraphs.</p><input type=text></form></body>",
+     "A title\nThe whole page is in a form, as some systems write it.\nIt has two paragraphs."),
+    ("<body><header><a href=/>Home</a></header><p>Short text.</p></body>", "Short text."),
+    ("<body><article><h1>News</h1><p>Something happened in the town today, and many people saw it.</p></article>"
+     "<div><h3>2 Comments</h3><ul><li>I saw it too, and it was a great thing to see in our town.</li>"
+     "<li>So did I, from the other side of the street.</li></ul></div></body>",
+     "News\nSomething happened in the town today, and many people saw it."),
+    (None, ""), ("", "")])
+def test_common_page_shapes(spark, page, want):
+    rows = spark.createDataFrame([(1, page, "x")], "page_id long, html string, text string")
+    assert [(r.text, r.n_chars) for r in html_text.extract_text(rows).collect()] == [(want, len(want))]
