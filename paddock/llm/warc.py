@@ -132,15 +132,15 @@ def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
         return None
 
 
-def write_archives(records: DataFrame, folder: str) -> None:
-    """Write ``record_id``, ``uri``, ``payload`` (text) and ``refers_to`` rows as
-    archives, one for each partition.  An archive's dictionary is trained on its
-    first megabyte.  NULL payloads are empty; a row with ``refers_to`` becomes a
-    revisit of that record."""
+def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write ``record_id``, ``uri``, ``payload`` (text) and ``refers_to`` rows as archives
+    of about ``archive_bytes`` each.  An archive's dictionary is trained on its first
+    megabyte.  NULL payloads are empty; a row with ``refers_to`` becomes a revisit of that
+    record."""
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = None
+        compressor, archive, place, size = None, 0, 0, 0
         for part in (part for batch in batches for part in slices(batch, "payload")):
             built = [build_record(i, uri, payload.encode(), refers, date) for i, uri, payload, refers in
                      zip(*(part.column(n).to_pylist() for n in ("record_id", "uri", "payload", "refers_to")))]
@@ -152,12 +152,18 @@ def write_archives(records: DataFrame, folder: str) -> None:
                     raw = dictionary.as_bytes()
                     frames.append(struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw)
             frames += map(compressor.compress, built)
-            yield pa.record_batch([pa.array(frames, pa.binary())], ["frame"])
+            yield pa.record_batch([pa.array(frames, pa.binary()), pa.array([archive] * len(frames), pa.int32()),
+                                   pa.array(range(place, place + len(frames)), pa.int64())], ["frame", "archive", "place"])
+            place += len(frames)
+            size += sum(map(len, frames))
+            if size >= archive_bytes:
+                compressor, archive, size = None, archive + 1, 0
 
     rows = records.select("record_id", "uri", F.coalesce("payload", F.lit("")).alias("payload"), "refers_to")
-    frames = rows.mapInArrow(run, "frame binary")
+    frames = rows.mapInArrow(run, "frame binary, archive int, place long").sortWithinPartitions("archive", "place")
     # The cast keeps the bytes as they are.
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(folder)
+    frames.select(F.col("frame").cast("string"), "archive").write.partitionBy("archive").option(
+        "lineSep", SEPARATOR).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
