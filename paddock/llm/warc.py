@@ -27,6 +27,7 @@ SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 ZSTD_MAGIC = 0xFD2FB528
 SEPARATOR = struct.pack("<II", SKIPPABLE[0], 0).decode()  # an empty skippable frame
 DICTIONARY_BYTES = 32_768
+ARCHIVE_BYTES = 256_000_000  # compressed; archives are read whole
 REQUIRED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length")
 
 ARCHIVED = T.StructType([
