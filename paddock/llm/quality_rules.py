@@ -34,6 +34,10 @@ def symbols(text: Column) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{SYMBOLS}+", ""))
 
 
+def letters(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
+
+
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.array_remove(F.transform(
@@ -91,8 +95,9 @@ class Rule(NamedTuple):
     rejects: Column
 
 
-def statistic_rules() -> list[Rule]:
-    """Rules over the columns of ``with_statistics``."""
+def statistic_rules(text: str = "text") -> list[Rule]:
+    """Rules over the columns of ``with_statistics``; the last one also reads the text, which
+    only rows that the rules before it keep have to pay for."""
     words, chars, signs, lines, repeats = map(
         F.col, ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     return [
@@ -101,6 +106,7 @@ def statistic_rules() -> list[Rule]:
         Rule("symbols", 10 * signs > words),
         Rule("repeated lines", 5 * lines > words),
         Rule("word length", (chars < 2 * words) | (chars > 15 * words)),
+        Rule("few letters", 2 * letters(F.coalesce(F.col(text), F.lit(""))) < chars),
     ]
 
 
@@ -114,9 +120,17 @@ def text_rules(text: str = "text") -> list[Rule]:
         Rule("symbols", sizes(lambda n, w: 10 * symbols(content) > n)),
         Rule("repeated lines", sizes(lambda n, w: 5 * repeated_lines(content) > n)),
         Rule("word length", sizes(lambda n, w: (word_chars(w) < 2 * n) | (word_chars(w) > 15 * n))),
+        Rule("few letters", sizes(lambda n, w: 2 * letters(content) < word_chars(w))),
     ]
 
 
+def sampled(docs: DataFrame, text: str) -> DataFrame:
+    """About ``SAMPLE_ROWS`` texts from all over the table.  Each task passes on its share
+    only, so that the one that joins them holds no more on a larger table."""
+    share = 1.2 * SAMPLE_ROWS / max(docs.count(), 1)
+    return docs.select(text).sample(min(share, 1.0), seed=1).limit(SAMPLE_ROWS)
+
+
 def by_rejection_per_cost(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
     """Order rules by the share of sample rows that each rejects per second."""
     def seconds(rejects: Column) -> tuple[float, int]:
@@ -148,7 +162,7 @@ def apply_rules(docs: DataFrame, text: str = "text") -> DataFrame:
 
     NULL and empty texts are short and go.  Repeated rows are judged alike.
     """
-    rules = by_rejection_per_cost(docs.select(text).limit(SAMPLE_ROWS), text_rules(text))
+    rules = by_rejection_per_cost(sampled(docs, text), text_rules(text))
     return docs.where(rejected_by(rules).isNull())
 
 
@@ -156,8 +170,8 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every row with its text statistics, ``base_failed`` (too short or too
     repetitive) and ``kept`` (no rule rejects it)."""
     rows = with_statistics(docs, text)
-    sample = with_statistics(docs.select(text).limit(SAMPLE_ROWS), text)
-    rules = statistic_rules()
+    sample = with_statistics(sampled(docs, text), text)
+    rules = statistic_rules(text)
     ordered = by_rejection_per_cost(sample, rules)
     base = reduce(lambda a, b: a | b, (rule.rejects for rule in rules[:2]))
     return rows.withColumns({"base_failed": base, "kept": rejected_by(ordered).isNull()})

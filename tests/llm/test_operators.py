@@ -224,6 +224,22 @@ def test_archives_return_what_was_written(spark, scratch):
         None: ("response", None, 198, None)}
 
 
+def test_large_archives_are_split_and_share_nothing(spark, scratch):
+    pages = spark.createDataFrame([(i, f"u{i}", f"<html><body><p>Page {i} of many pages. {i * 7919 % 1000}</p></body></html>" * 40)
+                                   for i in range(3_000)], "page_id long, url string, html string").coalesce(1)
+    named = pages.select(F.col("page_id").cast("string").alias("record_id"), F.col("url").alias("uri"),
+                         F.col("html").alias("payload"), F.lit(None).cast("string").alias("refers_to"))
+    warc.write_archives(named, f"{scratch}/a", archive_bytes=50_000)
+    files = spark.read.format("binaryFile").load(f"{scratch}/a").select("content").collect()
+    assert len(files) > 2
+    first = [int.from_bytes(f.content[:4], "little") for f in files]
+    assert first.count(warc.DICTIONARY_FRAME) >= len(files) - 1   # the last one may be too small to learn from
+    read = warc.read_archives(spark, f"{scratch}/a").select("record_id", "payload", "problem").collect()
+    assert {r.record_id: bytes(r.payload).decode() for r in read if not r.problem} == {
+        str(r.page_id): r.html for r in pages.collect()}
+    assert warc.archive_pages(pages.limit(0), f"{scratch}/none").count() == 0
+
+
 def test_faulty_records_are_reported():
     good = warc.build_record("urn:x", "http://a.example/", b"text", None, "2024-01-01T00:00:00Z")
     assert warc.read_record(good)[-1] is None
