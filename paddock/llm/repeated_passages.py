@@ -83,13 +83,15 @@ def window_phrases(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
         return np.zeros(0, np.uint64)
     names, first, end = interior_symbols(words)
     first, last = first[:len(words) - window + 1], end[window - 1:] - PHRASE
-    out = _least(_mix(words, 0, _FACTORS[3]), np.arange(len(first)), np.arange(window - 1, len(words)))
-    if len(names) >= PHRASE:
+    out = np.zeros(len(first), np.uint64)
+    whole, rest = np.flatnonzero(last >= first), np.flatnonzero(last < first)
+    if len(whole):
         phrases = np.zeros(len(names) - PHRASE + 1, np.uint64)
         for place in range(PHRASE):
             phrases = _mix(phrases, names[place:place + len(phrases)], _FACTORS[4])
-        whole = np.flatnonzero(last >= first)
         out[whole] = _least(phrases, first[whole], last[whole])
+    if len(rest):
+        out[rest] = _least(_mix(words, 0, _FACTORS[3]), rest, rest + window - 1)
     return out
 
 
