@@ -260,28 +260,29 @@ def replay_old_delivery(spark: SparkSession, root: str, file_date: str = "2021-0
 
 # -- published tables ----------------------------------------------------------
 
-def _published(spark: SparkSession, root: str) -> Warehouse:
-    """Publish every delivery in date order; each refreshes only its own races and seasons."""
+def _published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The presentation table ``name`` after every delivery was published in date order;
+    each refreshes only its own races and seasons."""
     source = _source(spark, root)
     wh = _warehouse(spark, "publish")
     for d in _dates(source, (RESULTS,)):
-        batches.publish_delivered(source, wh, d)
-    return wh
+        batches.publish_delivered(source, wh, d, standings_tables=(name,))
+    return batches.presentation(wh, name)
 
 
 def race_results(spark: SparkSession, root: str) -> DataFrame:
     """Race results after every delivery was published in order."""
-    return batches.presentation(_published(spark, root), "race_results")
+    return _published(spark, root, "race_results")
 
 
 def driver_standings_job(spark: SparkSession, root: str) -> DataFrame:
     """Season driver standings after every delivery."""
-    return batches.presentation(_published(spark, root), "driver_standings")
+    return _published(spark, root, "driver_standings")
 
 
 def constructor_standings_job(spark: SparkSession, root: str) -> DataFrame:
     """Season constructor standings after every delivery."""
-    return batches.presentation(_published(spark, root), "constructor_standings")
+    return _published(spark, root, "constructor_standings")
 
 
 def refresh_stale_races(spark: SparkSession, root: str) -> DataFrame:

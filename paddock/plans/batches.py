@@ -144,11 +144,13 @@ def publish(warehouse: Warehouse, file_date: str, created_at: str | None = None,
     return refresh_races(warehouse, touched, results, *(warehouse.processed(e.name) for e in REFERENCED), created_at)
 
 
-def publish_delivered(source: RawSource, warehouse: Warehouse, file_date: str) -> bool:
+def publish_delivered(source: RawSource, warehouse: Warehouse, file_date: str,
+                      standings_tables: tuple[str, ...] = PRESENTATION_TABLES[1:]) -> bool:
     """Like ``publish``, for a warehouse without processed tables: current rows are
-    taken from the deliveries up to ``file_date``."""
+    taken from the deliveries up to ``file_date``.  ``standings_tables`` are kept too."""
     return refresh_races(warehouse, touched_races(source, file_date),
-                         *(current(source, e, file_date) for e in (RESULTS, *REFERENCED)))
+                         *(current(source, e, file_date) for e in (RESULTS, *REFERENCED)),
+                         standings_tables=standings_tables)
 
 
 def touched_races(source: RawSource, file_date: str) -> DataFrame:
@@ -160,7 +162,8 @@ def touched_races(source: RawSource, file_date: str) -> DataFrame:
 
 def refresh_races(warehouse: Warehouse, touched: DataFrame, results: DataFrame, races: DataFrame,
                   circuits: DataFrame, drivers: DataFrame, constructors: DataFrame,
-                  created_at: str | None = None) -> bool:
+                  created_at: str | None = None,
+                  standings_tables: tuple[str, ...] = PRESENTATION_TABLES[1:]) -> bool:
     """Rebuild the ``touched`` races (``race_id``) and re-rank their seasons.
 
     The other frames are current processed-shaped rows.  Returns False if no race is touched.
@@ -188,12 +191,13 @@ def refresh_races(warehouse: Warehouse, touched: DataFrame, results: DataFrame,
                                 constructors, created_at)
     replace_groups(rebuilt, rr_path, ["race_id"], partition_col=SEASON, groups=touched,
                    partitions=seasons)
-    refresh_standings(warehouse, seasons)
+    refresh_standings(warehouse, seasons, standings_tables)
     return True
 
 
-def refresh_standings(warehouse: Warehouse, seasons: list) -> None:
-    """Recompute both standings for ``seasons`` and replace those seasons."""
+def refresh_standings(warehouse: Warehouse, seasons: list,
+                      tables: tuple[str, ...] = PRESENTATION_TABLES[1:]) -> None:
+    """Recompute the standings for ``seasons`` and replace those seasons."""
     if not seasons:
         return
     spark = warehouse.spark
@@ -202,6 +206,8 @@ def refresh_standings(warehouse: Warehouse, seasons: list) -> None:
         F.col(SEASON).isin(seasons))
     for name, keys in (("driver_standings", DRIVER_STANDINGS_KEYS),
                        ("constructor_standings", CONSTRUCTOR_STANDINGS_KEYS)):
+        if name not in tables:
+            continue
         table = standings(rr, keys)
         replace_groups(table, warehouse.presentation_path(name), [SEASON],
                        partition_col=SEASON, groups=season_df, partitions=seasons)
