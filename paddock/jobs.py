@@ -35,6 +35,7 @@ from paddock.plans import (
     qualifying,
     quality,
     ratings,
+    reconcile,
     seasons,
     strategy,
 )
@@ -420,6 +421,15 @@ def quarantine_results(spark: SparkSession, root: str) -> DataFrame:
     return aside
 
 
+def reconcile_results(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every delivered result, once all deliveries were published in order."""
+    source = _source(spark, root)
+    wh = _warehouse(spark, "reconcile")
+    for d in _dates(source, (RESULTS,)):
+        batches.publish_delivered(source, wh, d)
+    return reconcile.reconcile_results(source, wh)
+
+
 def race_results_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Results left out at each delivery as a reference was unknown."""
     return quality.race_results_orphans(_source(spark, root))
@@ -475,6 +485,10 @@ def gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
     return laps.gap_to_leader(_laps(spark, root))
 
 
+def close_duels(spark: SparkSession, root: str) -> DataFrame:
+    return laps.close_duels(_laps(spark, root))
+
+
 def fastest_lap_per_race(spark: SparkSession, root: str) -> DataFrame:
     return laps.fastest_lap_per_race(_laps(spark, root))
 
@@ -627,6 +641,11 @@ def predict_podiums(spark: SparkSession, root: str, season: int = 2021) -> DataF
     return forecasts.predict_podiums(*_results_races(spark, root), current(_source(spark, root), QUALIFYING), season)
 
 
+def forecast_final_standings(spark: SparkSession, root: str, season: int = 2021) -> DataFrame:
+    """How the championship of ``season`` may end."""
+    return forecasts.final_standings(*_results_races(spark, root), season)
+
+
 def win_streaks(spark: SparkSession, root: str) -> DataFrame:
     return progress.win_streaks(*_results_races(spark, root))
 

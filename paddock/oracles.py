@@ -9,7 +9,7 @@ given as ``current_timestamp`` and are not compared.
 from __future__ import annotations
 
 from paddock import jobs
-from paddock.plans import laps, pits, progress, qualifying, quality, seasons, strategy
+from paddock.plans import laps, pits, progress, qualifying, quality, reconcile, seasons, strategy
 from paddock.plans.ingest import processed_table_sql
 from paddock.plans.marts import (
     CONSTRUCTOR_STANDINGS_SQL,
@@ -76,6 +76,8 @@ ORACLES: dict[str, str] = {
     "gap_to_leader": laps.GAP_TO_LEADER_SQL,
     "overtakes": laps.OVERTAKES_SQL,
     "circuit_lap_records": laps.CIRCUIT_LAP_RECORDS_SQL,
+    "close_duels": laps.CLOSE_DUELS_SQL,
+    "reconcile_results": reconcile.RECONCILE_RESULTS_SQL,
     "pit_undercuts": strategy.PIT_UNDERCUTS_SQL,
     "stint_pace": strategy.STINT_PACE_SQL,
     "pit_stop_summary": pits.PIT_STOP_SUMMARY_SQL,

@@ -154,6 +154,30 @@ def results_laps_check(results: DataFrame, laps: DataFrame) -> DataFrame:
             .where(~F.col("result_laps").eqNullSafe(F.col("timed_laps"))))
 
 
+def close_duels(laps: DataFrame, within_ms: int = 1000, least_laps: int = 5) -> DataFrame:
+    """Runs of at least ``least_laps`` laps on which two cars stay within ``within_ms``.
+
+    Race times are cut into cells as wide as the limit, so each car meets only cars of its
+    own and the two neighbouring cells instead of the whole field.  ``swaps`` counts how
+    often the car ahead changes during the duel; level cars count as led by the smaller id.
+    """
+    cars = cumulative_times(laps).withColumn("cell", F.floor(F.col("cumulative_ms") / F.lit(within_ms)))
+    a = cars.select("race_id", "lap", F.col("driver_id").alias("driver_a"), F.col("cumulative_ms").alias("a_ms"),
+                    F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("cell"))
+    b = cars.select("race_id", "lap", "cell", F.col("driver_id").alias("driver_b"), F.col("cumulative_ms").alias("b_ms"))
+    close = a.join(b, ["race_id", "lap", "cell"]).where(
+        (F.col("driver_a") < F.col("driver_b")) & (F.abs(F.col("a_ms") - F.col("b_ms")) <= within_ms))
+    pair = ["race_id", "driver_a", "driver_b"]
+    w = Window.partitionBy(*pair).orderBy("lap")
+    a_leads = F.col("a_ms") <= F.col("b_ms")
+    swapped = (F.lag("lap").over(w) == F.col("lap") - 1) & (F.lag(a_leads).over(w) != a_leads)
+    runs = close.select(*pair, "lap", (F.col("lap") - F.row_number().over(w)).alias("run"), swapped.alias("swapped"))
+    return (runs.groupBy(*pair, "run").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count("*").alias("laps"),
+        F.count_if("swapped").alias("swaps"))
+        .where(F.col("laps") >= least_laps).drop("run"))
+
+
 # Reference SQL (DuckDB, over the landing tables as views) stating what each
 # lap job returns; the test suite compares the Spark jobs with it.
 CURRENT_LAPS_SQL = """
@@ -246,3 +270,15 @@ SELECT r.result_id, r.race_id, r.driver_id, r.laps AS result_laps,
 FROM res r LEFT JOIN per_car p USING (race_id, driver_id)
 WHERE r.race_id IN (SELECT race_id FROM laps)
   AND r.laps IS DISTINCT FROM coalesce(p.timed_laps, 0)"""
+
+CLOSE_DUELS_SQL = "WITH " + CUMULATIVE_SQL + """,
+close AS (
+  SELECT race_id, a.driver_id AS driver_a, b.driver_id AS driver_b, lap, a.cumulative_ms <= b.cumulative_ms AS a_leads
+  FROM cum a JOIN cum b USING (race_id, lap)
+  WHERE a.driver_id < b.driver_id AND abs(a.cumulative_ms - b.cumulative_ms) <= 1000),
+steps AS (
+  SELECT *, lap - row_number() OVER w AS run, lag(a_leads) OVER w AS a_led, lag(lap) OVER w AS lap_before
+  FROM close WINDOW w AS (PARTITION BY race_id, driver_a, driver_b ORDER BY lap))
+SELECT race_id, driver_a, driver_b, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS laps,
+       count(*) FILTER (WHERE lap_before = lap - 1 AND a_led <> a_leads) AS swaps
+FROM steps GROUP BY race_id, driver_a, driver_b, run HAVING count(*) >= 5"""

@@ -4,12 +4,13 @@ compared with reference SQL in test_reference_sql.py."""
 from __future__ import annotations
 
 import datetime
+import itertools
 import random
 
 import numpy as np
 import pytest
 
-from paddock.plans.forecasts import predict_podiums
+from paddock.plans.forecasts import final_standings, predict_podiums
 from paddock.plans.ratings import driver_rating
 
 
@@ -64,3 +65,29 @@ def test_podium_chances_know_nothing_of_the_race_itself(spark):
     assert chances(turned) == pytest.approx(before)
     assert before[3900] > before[3909]
     assert set(chances([r for r in rows if r[1] >= 30]).values()) == {0.15}   # no earlier season
+
+
+def test_final_standings_come_close_to_every_possible_season(spark):
+    pick = random.Random(9)
+    races = spark.createDataFrame([(r, 2021) for r in range(9)] + [(50, 2020)], "race_id long, race_year int")
+    rows = [(race, driver, float(pick.choice([0, 1, 2, 2, 5])), pick.choice(["1", "2", "\\N"]))
+            for race in range(5) for driver in range(6) if pick.random() < 0.8] + [(50, 7, 100.0, "1"), (0, 8, 0.0, None)]
+    results = spark.createDataFrame(rows, "race_id long, driver_id long, points double, position string")
+    score = np.zeros((5, 9, 2))
+    for race, driver, points, position in rows[:-2]:
+        score[race, driver] += points, position == "1"
+    known = [*sorted({r[1] for r in rows[:-2]}), 8]
+    seasons = np.array([score.sum(0) + score[list(rest)].sum(0) for rest in itertools.product(range(5), repeat=4)])
+    totals = seasons[:, known, 0] * 1000 + seasons[:, known, 1]
+    places = 1 + (totals[:, None, :] > totals[:, :, None]).sum(2)
+    found = {r.driver_id: r for r in final_standings(results, races, 2021).collect()}
+    assert sorted(found) == known
+    for i, driver in enumerate(known):
+        row = found[driver]
+        assert row.points == score[:, driver, 0].sum()
+        assert row.expected_points == pytest.approx(seasons[:, driver, 0].mean())
+        assert row.title_chance == pytest.approx((places[:, i] == 1).mean(), abs=0.02)
+        assert row.top3_chance == pytest.approx((places[:, i] <= 3).mean(), abs=0.02)
+    done = final_standings(results, races.where("race_id < 5"), 2021).collect()
+    assert {(r.title_chance, r.top3_chance) for r in done} <= {(0, 0), (0, 1), (1, 1)} and sum(r.title_chance for r in done) >= 1
+    assert final_standings(results, races, 1999).collect() == []
