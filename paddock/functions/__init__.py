@@ -17,6 +17,7 @@ from paddock.functions.columns import (
     position_number,
     race_day,
     race_timestamp,
+    snake_case,
     sunday_on_or_before,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "position_number",
     "race_day",
     "race_timestamp",
+    "snake_case",
     "sunday_on_or_before",
 ]

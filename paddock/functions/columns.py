@@ -8,6 +8,8 @@ field never fails a load (ANSI mode stays on for everything else).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -22,6 +24,11 @@ _LAP_TIME = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
 _DAY = r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})$"
 
 
+def snake_case(name: str) -> str:
+    """A delivered field name such as ``sprintPoints`` as a column name."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -30,6 +30,7 @@ from paddock.plans import (
     corrections,
     forecasts,
     laps,
+    maintenance,
     pits,
     progress,
     qualifying,
@@ -306,6 +307,15 @@ def withdraw_delivery(spark: SparkSession, root: str, file_date: str = "2021-04-
     return batches.presentation(wh, "driver_standings")
 
 
+def compact_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the small files of all tables once every delivery is loaded and published."""
+    source = _source(spark, root)
+    wh = _warehouse(spark, "compact")
+    _seed_processed(source, wh, None)
+    _seed_published(source, wh, None)
+    return maintenance.compact_tables(wh)
+
+
 def season_standings_ranked_by_points_only(spark: SparkSession, root: str) -> DataFrame:
     """Driver standings with a second rank that leaves ties in points as ties."""
     return points_only_ranks(driver_standings(race_results_as_of(_source(spark, root))))

@@ -54,6 +54,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+def table_schema(spark: SparkSession, path: str) -> StructType:
+    """Every column that some file of the table has, also where older files lack it."""
+    return spark.read.option("mergeSchema", "true").parquet(path).schema
+
+
 # A staged copy is complete once it holds this note, and applied once it holds the other.
 _PLAN, _APPLIED = "_replacement.json", "_applied"
 
@@ -63,11 +68,12 @@ def _staging_prefix(path: str) -> str:
 
 
 def _replace(df: DataFrame, path: str, partition_col: str | None, touched: list | None = None,
-             may_empty: bool = True) -> None:
+             may_empty: bool = True, small: int | None = None) -> None:
     """Replace the ``touched`` partitions of the table at ``path``, or all of it, by ``df``.
 
     ``df`` may be derived from the table itself, as it is staged first.  Without
-    ``may_empty`` the caller knows that ``df`` has rows for every touched partition.
+    ``may_empty`` the caller knows that ``df`` has rows for every touched partition.  With
+    ``small`` each partition gets files of at least that many bytes, or one file.
     """
     spark = df.sparkSession
     staging = _staging_prefix(path) + uuid.uuid4().hex[:12]
@@ -81,6 +87,7 @@ def _replace(df: DataFrame, path: str, partition_col: str | None, touched: list
         emptied = [r[0] for r in stored.select(partition_col).distinct().collect()]
     storage.write_text(spark, f"{staging}/{_PLAN}", json.dumps({
         "schema": df.schema.jsonValue(), "partition_col": partition_col, "whole": touched is None,
+        "files": None if small is None else _file_counts(spark, staging, partition_col, small),
         "emptied": [None if v is None else str(v) for v in emptied]}))
     _apply(spark, staging, path)
     storage.delete(spark, f"{staging}/{_PLAN}")  # first, so that a half-deleted copy never looks complete
@@ -91,7 +98,11 @@ def _apply(spark: SparkSession, staging: str, path: str) -> None:
     """Overwrite the table at ``path`` from a complete staged copy; repeating it changes nothing."""
     plan = json.loads(storage.read_text(spark, f"{staging}/{_PLAN}"))
     schema, partition_col = StructType.fromJson(plan["schema"]), plan["partition_col"]
-    _write(read_table(spark, staging, schema), path, partition_col, "overwrite", dynamic=not plan["whole"])
+    rows = read_table(spark, staging, schema)
+    if plan.get("files") is None:
+        _write(rows, path, partition_col, "overwrite", dynamic=not plan["whole"])
+    else:
+        _save(_in_files(rows, partition_col, plan["files"]), path, partition_col, "overwrite", dynamic=not plan["whole"])
     if plan["emptied"]:
         clear_partitions(spark, path, schema, partition_col, plan["emptied"])
 
@@ -134,6 +145,10 @@ def _write(df: DataFrame, path: str, partition_col: str | None, mode: str,
     """
     if partition_col:
         df = df.hint("rebalance", partition_col)
+    _save(df, path, partition_col, mode, dynamic)
+
+
+def _save(df: DataFrame, path: str, partition_col: str | None, mode: str, dynamic: bool) -> None:
     writer = df.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -142,6 +157,48 @@ def _write(df: DataFrame, path: str, partition_col: str | None, mode: str,
     writer.parquet(path)
 
 
+def data_files(spark: SparkSession, path: str, partition_col: str | None = None) -> DataFrame:
+    """``path`` and ``bytes`` of each data file, after its ``partition`` (NULL without one)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    value = F.col(partition_col) if partition_col else F.lit(None).cast("string")
+    return files.select(value.alias("partition"), "path", F.col("length").alias("bytes"))
+
+
+def _file_counts(spark: SparkSession, path: str, partition_col: str | None, small: int) -> dict:
+    """How many files of twice ``small`` bytes each partition fills, if more than one."""
+    sizes = data_files(spark, path, partition_col).groupBy(F.col("partition").cast("string")).agg(
+        F.floor(F.sum("bytes") / (2 * small)).alias("files"))
+    return {r[0] or "": r.files for r in sizes.where("files > 1").collect()}
+
+
+def _in_files(df: DataFrame, partition_col: str | None, files: dict) -> DataFrame:
+    """Deal rows so that a write makes the given number of files per partition, else one."""
+    if partition_col is None:
+        return df.repartition(files.get("", 1))
+    count = F.lit(1)
+    if files:
+        known = F.create_map(*[F.lit(v) for pair in files.items() for v in pair])
+        count = F.coalesce(F.try_element_at(known, F.coalesce(F.col(partition_col).cast("string"), F.lit(""))), count)
+    return df.repartition(partition_col, F.pmod(F.xxhash64(*df.columns), count))
+
+
+def compact_table(spark: SparkSession, path: str, partition_col: str | None = None, small: int = 64 << 20) -> None:
+    """Merge files so that no partition has more than one smaller than ``small`` bytes.
+
+    Rows stay as they are, each in its partition.  Partitions with at most one small file
+    keep their files, so a second run changes nothing.
+    """
+    finish_interrupted_write(spark, path)
+    crowded = [r[0] for r in data_files(spark, path, partition_col).where(F.col("bytes") < small)
+               .groupBy("partition").count().where("count > 1").collect()]
+    if not crowded:
+        return
+    table = read_table(spark, path, table_schema(spark, path))
+    if partition_col:
+        table = table.where(_in_partitions(partition_col, crowded))
+    _replace(table, path, partition_col, crowded if partition_col else None, may_empty=False, small=small)
+
+
 def write_partition_overwrite(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace the partitions present in ``df``, add new ones, keep the rest.
 
@@ -282,7 +339,8 @@ def clear_partitions(spark: SparkSession, path: str, schema: StructType, partiti
 
 def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
                   partition_col: str | None = None, order: str = "file_date",
-                  partition_follows_key: bool = False, checked: SourceKeys | None = None) -> None:
+                  partition_follows_key: bool = False, checked: SourceKeys | None = None,
+                  new_columns: bool = False) -> None:
     """Keyed upsert of ``source`` into the Parquet table at ``path``.
 
     Per key the row with the later ``order`` (delivery date) wins and the
@@ -295,6 +353,8 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
     is a function of the key, so rows cannot move between partitions and the
     target need not be searched for them.  A caller that has summed up the keys
     of this source already passes them as ``checked``; else one scan does.
+    With ``new_columns`` the source may have columns that the table lacks, and the other
+    way round: rows written without a column have NULL there, and no column is lost.
     """
     spark = source.sparkSession
     finish_interrupted_write(spark, path)
@@ -305,6 +365,9 @@ def upsert_by_key(source: DataFrame, path: str, keys: Sequence[str],
     checked.check("upsert source")
     if checked.rows == 0 and table_exists(spark, path):
         return                      # an empty delivery changes nothing
+    if new_columns and table_exists(spark, path):
+        source = source.select("*", *(F.lit(None).cast(f.dataType).alias(f.name)
+                                      for f in table_schema(spark, path).fields if f.name not in source.columns))
     src = _latest(source, keys, order)
     if not table_exists(spark, path):
         _write(src, path, partition_col, "overwrite")

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paddock.functions import load_timestamp
-from paddock.operators.tables import SourceKeys, upsert_by_key, write_full_overwrite
+from paddock.functions import load_timestamp, snake_case
+from paddock.operators.tables import SourceKeys, read_table, table_schema, upsert_by_key, write_full_overwrite
 from paddock.plans.warehouse import Warehouse
 from paddock.sources.deliveries import RawSource
 from paddock.sources.entities import RACE_BUCKET, Entity, race_bucket
@@ -59,6 +60,36 @@ def load_entity(source: RawSource, entity: Entity, file_date: str, warehouse: Wa
     load_rows(processed_rows(raw, entity, loaded_at), entity, warehouse, mode, checked)
 
 
+def load_with_new_fields(raw: DataFrame, entity: Entity, warehouse: Warehouse, loaded_at: str | None = None) -> None:
+    """Load raw rows of a delivery with all fields that the source sends by now.
+
+    A field that ``entity`` doesn't declare becomes a column named in snake case.  The table
+    gains it with the first delivery that has it; rows from deliveries without it have NULL,
+    and partitions without a delivered row keep their files.
+    """
+    declared = {*entity.raw_columns, "file_date"}
+    rows = raw.select(*entity.processed_columns(), load_timestamp(loaded_at).alias("ingestion_timestamp"), "file_date",
+                      *(F.col(c).alias(snake_case(c)) for c in raw.columns if c not in declared))
+    if entity.partition_column:
+        rows = rows.withColumn(RACE_BUCKET, race_bucket("race_id"))
+    upsert_by_key(rows, warehouse.processed_path(entity.name), list(entity.key), entity.partition_column,
+                  partition_follows_key="race_id" in entity.key, new_columns=True)
+
+
+def with_new_fields(entity: Entity, warehouse: Warehouse, expected: str = "") -> DataFrame:
+    """The processed table with the columns it has gained, after the documented ones.
+
+    ``expected`` (DDL) names gained columns that readers rely on: they are there, all
+    NULL, even while no row with them has been delivered.
+    """
+    path = warehouse.processed_path(entity.name)
+    schema = table_schema(warehouse.spark, path)
+    schema = StructType(schema.fields + [f for f in StructType.fromDDL(expected).fields if f.name not in schema.names])
+    known = processed_columns(entity)
+    return read_table(warehouse.spark, path, schema).select(
+        *known, *(c for c in schema.names if c not in known and c != entity.partition_column))
+
+
 def catch_up(source: RawSource, entity: Entity, warehouse: Warehouse,
              upto: str | None = None, loaded_at: str | None = None) -> None:
     """Load every delivery up to ``upto`` in one upsert.
