@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -91,3 +92,12 @@ def test_final_standings_come_close_to_every_possible_season(spark):
     done = final_standings(results, races.where("race_id < 5"), 2021).collect()
     assert {(r.title_chance, r.top3_chance) for r in done} <= {(0, 0), (0, 1), (1, 1)} and sum(r.title_chance for r in done) >= 1
     assert final_standings(results, races, 1999).collect() == []
+
+
+def test_played_out_races_stay_in_their_tasks(spark):
+    """Only the races run are sent to all tasks, however many are to come."""
+    races = spark.createDataFrame([(r, 2021) for r in range(60)], "race_id long, race_year int")
+    rows = [(race, driver, float(driver), "1") for race in range(5) for driver in range(4)]
+    results = spark.createDataFrame(rows, "race_id long, driver_id long, points double, position string")
+    plan = final_standings(results, races, 2021)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[slot#\d+L?\], \[slot#\d+L?\], Inner, BuildRight", plan)
