@@ -107,7 +107,7 @@ def race_results_as_of(source: RawSource, upto: str | None = None,
     raw_results = source.upto(RESULTS, upto)
     published = (raw_results.groupBy(F.col("raceId").alias("race_id"))
                  .agg(F.max("file_date").alias("published_at")))
-    results = latest_versions(raw_results, list(RESULTS.raw_key)).select(
+    results = latest_versions(raw_results, list(RESULTS.raw_key), few_versions=True).select(
         *RESULTS.processed_columns(), F.col("file_date"))
     facts = _result_side(results).join(published, "race_id")
 
