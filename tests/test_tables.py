@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from paddock.operators.tables import (
     MissingColumnError,
     UpsertKeyError,
     conform_to_table,
+    key_summary,
     read_table,
     replace_groups,
     upsert_by_key,
     write_partition_overwrite,
 )
+from paddock.operators.versions import latest_versions
+from paddock.session import side_by_side
 
 SCHEMA = "race_id bigint, driver_id bigint, stop int, ms int, file_date string, part int"
 KEYS = ["race_id", "driver_id", "stop"]
@@ -189,3 +193,36 @@ def test_an_incremental_write_leaves_few_files_per_partition(spark, scratch):
     upsert_by_key(rows.withColumn("file_date", F.lit("2021-03-28")).repartition(8), path, KEYS, "part")
     files = read_table(spark, path).select("part", F.input_file_name().alias("file")).distinct()
     assert all(r["count"] <= 2 for r in files.groupBy("part").count().collect())
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_with_few_versions_are_neither_sorted_nor_added_up_before_their_shuffle(spark):
+    rows = spark.createDataFrame([(1, 1, "a", "2021-01-01"), (1, 1, "b", "2021-01-08"), (1, 2, "c", "2021-01-01"),
+                                  (1, 2, "c", "2021-01-01"), (None, 3, "d", "2021-01-01")],
+                                 "race long, lap int, time string, file_date string")
+    newest = latest_versions(rows, ["race", "lap"], few_versions=True)
+    assert sorted(r.time for r in newest.collect()) == ["b", "c", "d"]
+    assert "WindowGroupLimit" not in _plan(newest)
+    summary = _plan(key_summary(rows, ["race", "lap"]))
+    assert summary.count("Exchange hashpartitioning") == summary.count("Exchange hashpartitioning(race") == 1
+
+
+def test_an_upsert_keeps_rows_whose_first_key_it_does_not_name(spark, scratch):
+    schema, path = "race long, lap int, time string, file_date string, part long", f"{scratch}/laps"
+    old = [(race, lap, f"{race}-{lap}", "2021-01-08", race // 4) for race in range(8) for lap in range(3)]
+    keys = ["race", "lap"]
+    upsert_by_key(spark.createDataFrame(old, schema), path, keys, "part", partition_follows_key=True)
+    new = [(1, 0, "late", "2021-01-01", 0), (1, 1, "new", "2021-01-15", 0), (9, 0, "first", "2021-01-15", 2)]
+    upsert_by_key(spark.createDataFrame(new, schema), path, keys, "part", partition_follows_key=True)
+    want = {(r[0], r[1]): r[2] for r in old} | {(1, 1): "new", (9, 0): "first"}
+    assert sorted((r.race, r.lap, r.time) for r in read_table(spark, path).collect()) == sorted((*k, v) for k, v in want.items())
+
+
+def test_independent_steps_run_at_the_same_time():
+    meet = threading.Barrier(3, timeout=20)
+    assert sorted(side_by_side([meet.wait] * 3)) == [0, 1, 2]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side([lambda: 1 / 0, lambda: 1])
