@@ -157,16 +157,20 @@ def results_laps_check(results: DataFrame, laps: DataFrame) -> DataFrame:
 def close_duels(laps: DataFrame, within_ms: int = 1000, least_laps: int = 5) -> DataFrame:
     """Runs of at least ``least_laps`` laps on which two cars stay within ``within_ms``.
 
-    Race times are cut into cells as wide as the limit, so each car meets only cars of its
-    own and the two neighbouring cells instead of the whole field.  ``swaps`` counts how
-    often the car ahead changes during the duel; level cars count as led by the smaller id.
+    On each lap a car meets only those that pass within the limit after it.  Laps that are
+    dealt by race already are not shuffled again.  ``swaps`` counts how often the car ahead
+    changes during the duel; level cars count as led by the smaller id.
     """
-    cars = cumulative_times(laps).withColumn("cell", F.floor(F.col("cumulative_ms") / F.lit(within_ms)))
-    a = cars.select("race_id", "lap", F.col("driver_id").alias("driver_a"), F.col("cumulative_ms").alias("a_ms"),
-                    F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("cell"))
-    b = cars.select("race_id", "lap", "cell", F.col("driver_id").alias("driver_b"), F.col("cumulative_ms").alias("b_ms"))
-    close = a.join(b, ["race_id", "lap", "cell"]).where(
-        (F.col("driver_a") < F.col("driver_b")) & (F.abs(F.col("a_ms") - F.col("b_ms")) <= within_ms))
+    cars = cumulative_times(laps.where("race_id IS NOT NULL AND driver_id IS NOT NULL"))
+    behind = Window.partitionBy("race_id", "lap").orderBy("cumulative_ms").rangeBetween(0, within_ms)
+    car = F.struct("cumulative_ms", "driver_id")
+    # Level cars are in each other's range; the order by id leaves each pair once.
+    pairs = cars.withColumn("next", F.collect_list(car).over(behind)).select(
+        "race_id", "lap", car.alias("car"), F.explode(F.filter("next", lambda other: other > car)).alias("other"))
+    first = F.col("car.driver_id") < F.col("other.driver_id")
+    a, b = F.when(first, F.col("car")).otherwise(F.col("other")), F.when(first, F.col("other")).otherwise(F.col("car"))
+    close = pairs.select("race_id", "lap", a["driver_id"].alias("driver_a"), a["cumulative_ms"].alias("a_ms"),
+                         b["driver_id"].alias("driver_b"), b["cumulative_ms"].alias("b_ms"))
     pair = ["race_id", "driver_a", "driver_b"]
     w = Window.partitionBy(*pair).orderBy("lap")
     a_leads = F.col("a_ms") <= F.col("b_ms")

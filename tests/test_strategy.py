@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from paddock.plans.forecasts import final_standings, predict_podiums
+from paddock.plans.laps import close_duels
 from paddock.plans.ratings import driver_rating
 
 
@@ -101,3 +102,12 @@ def test_played_out_races_stay_in_their_tasks(spark):
     results = spark.createDataFrame(rows, "race_id long, driver_id long, points double, position string")
     plan = final_standings(results, races, 2021)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"BroadcastHashJoin \[slot#\d+L?\], \[slot#\d+L?\], Inner, BuildRight", plan)
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_laps_dealt_by_race_are_shuffled_no_more_than_needed(spark):
+    laps = spark.createDataFrame([], "race_id bigint, driver_id bigint, lap int, position int, milliseconds int")
+    assert _shuffles(close_duels(laps.repartition("race_id"))) == 1
