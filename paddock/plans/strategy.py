@@ -19,6 +19,13 @@ def stop_laps(pits: DataFrame) -> DataFrame:
     return pits.select(*CAR, "lap").distinct()
 
 
+def _race_events(laps: DataFrame, pits: DataFrame, value: str) -> DataFrame:
+    """Laps (``stop`` 0) with one more column and stops (``stop`` 1) in one frame, to be put in
+    order per race instead of being joined."""
+    stops = stop_laps(pits).select(*CAR, "lap", F.lit(None).cast("int").alias(value), F.lit(1).alias("stop"))
+    return laps.select(*CAR, "lap", value, F.lit(0).alias("stop")).unionByName(stops)
+
+
 def pit_undercuts(pits: DataFrame, laps: DataFrame) -> DataFrame:
     """Stops made to get past the car ahead, which stops up to five laps later.
 
@@ -49,14 +56,19 @@ def stint_pace(laps: DataFrame, pits: DataFrame) -> DataFrame:
 
     The lap of a stop ends a stint.  Lap 1 and laps with a stop say nothing about pace and
     are left out of ``mean_ms`` and ``wear_ms_per_lap``, the slope of the least-squares
-    line through the lap times.  Only races with a pit stop count.
+    line through the lap times.  Only races with a pit stop count.  Laps and stops are put
+    in one order per race, so that they are sorted once instead of joined.
     """
-    stops = stop_laps(pits).withColumn("stopped", F.lit(1))
-    timed = laps.select(*CAR, "lap", "milliseconds", F.lit(True).alias("driven")).join(
-        stops, [*CAR, "lap"], "full").join(stops.select("race_id").distinct(), "race_id", "left_semi")
-    earlier = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
-    stints = timed.withColumn("stint", (1 + F.coalesce(F.sum("stopped").over(earlier), F.lit(0))).cast("int")).where("driven")
-    pace = F.when((F.col("lap") > 1) & F.col("stopped").isNull(), F.col("milliseconds").cast("double"))
+    events = _race_events(laps, pits, "milliseconds")
+    race = Window.partitionBy("race_id").orderBy("driver_id", "lap").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    car = Window.partitionBy(*CAR).orderBy("lap")
+    stints = (events.where("race_id IS NOT NULL").withColumn("stops", F.max("stop").over(race))
+              .withColumn("earlier", F.sum("stop").over(car.rangeBetween(Window.unboundedPreceding, -1)))
+              .withColumn("stopped", F.max("stop").over(car.rangeBetween(0, 0)))
+              .where("stop = 0 AND stops = 1")
+              .withColumn("stint", (1 + F.coalesce("earlier", F.lit(0))).cast("int")))
+    pace = F.when((F.col("lap") > 1) & (F.col("stopped") == 0), F.col("milliseconds").cast("double"))
     return stints.withColumn("pace", pace).groupBy(*CAR, "stint").agg(
         F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count("*").alias("laps"),
         F.avg("pace").alias("mean_ms"),

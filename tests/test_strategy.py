@@ -14,6 +14,7 @@ import pytest
 from paddock.plans.forecasts import final_standings, predict_podiums
 from paddock.plans.laps import close_duels
 from paddock.plans.ratings import driver_rating
+from paddock.plans.strategy import stint_pace
 
 
 def test_ratings_solve_the_equations(spark):
@@ -110,4 +111,7 @@ def _shuffles(df) -> int:
 
 def test_laps_dealt_by_race_are_shuffled_no_more_than_needed(spark):
     laps = spark.createDataFrame([], "race_id bigint, driver_id bigint, lap int, position int, milliseconds int")
-    assert _shuffles(close_duels(laps.repartition("race_id"))) == 1
+    pits = spark.createDataFrame([], "race_id bigint, driver_id bigint, stop int, lap int")
+    laps, pits = laps.repartition("race_id"), pits.repartition("race_id")
+    assert _shuffles(close_duels(laps)) == 1
+    assert _shuffles(stint_pace(laps, pits)) == 2
