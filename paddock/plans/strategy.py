@@ -30,24 +30,28 @@ def pit_undercuts(pits: DataFrame, laps: DataFrame) -> DataFrame:
     """Stops made to get past the car ahead, which stops up to five laps later.
 
     The attempt is decided one lap after the rival's stop.  The rival is the car one place
-    ahead on the lap before the stop; its next stop is found among the few laps that
-    count, by an equality join on each of them, so no race is joined with itself.
+    ahead on the lap before the stop.  Only laps that can decide an attempt, those soon
+    after a stop, are shuffled by car and lap.
     """
-    stops = stop_laps(pits)
-    places = laps.where("position IS NOT NULL").select(*CAR, "lap", "position")
-    behind = stops.join(places.withColumn("lap", F.col("lap") + 1), [*CAR, "lap"])
-    ahead = places.select("race_id", F.col("driver_id").alias("rival_id"), (F.col("lap") + 1).alias("lap"),
-                          (F.col("position") + 1).alias("position"))
-    pairs = behind.join(ahead, ["race_id", "lap", "position"]).where("driver_id != rival_id")
-    later = pairs.select(*CAR, "rival_id", F.col("lap").alias("stop_lap"),
-                         F.explode(F.sequence("lap", F.col("lap") + UNDERCUT_LAPS)).alias("lap"))
-    rival = stops.withColumnRenamed("driver_id", "rival_id")
-    attempts = later.join(rival, ["race_id", "rival_id", "lap"]).groupBy(*CAR, "rival_id", "stop_lap").agg(
-        F.min("lap").alias("rival_stop_lap")).where("rival_stop_lap > stop_lap")
-    decided = places.withColumn("rival_stop_lap", F.col("lap") - 1).drop("lap")
-    return (attempts.join(decided.withColumnRenamed("position", "own"), [*CAR, "rival_stop_lap"])
-            .join(decided.withColumnsRenamed({"driver_id": "rival_id", "position": "other"}),
-                  ["race_id", "rival_id", "rival_stop_lap"])
+    car = Window.partitionBy(*CAR).orderBy("lap")
+    race = Window.partitionBy("race_id").orderBy("driver_id", "lap")   # keeps whole races together for all windows below
+    events = _race_events(laps.where("position IS NOT NULL"), pits, "position").withColumn(
+        "_order", F.row_number().over(race)).where("_order > 0")
+    cars = (events.withColumn("next_stop", F.min(F.when(F.col("stop") == 1, F.col("lap"))).over(
+                car.rangeBetween(1, UNDERCUT_LAPS + 1)))
+            .withColumn("stopped", F.max("stop").over(car.rangeBetween(-UNDERCUT_LAPS - 1, -1)))
+            .where("stop = 0"))
+    one_ahead = Window.partitionBy("race_id", "lap").orderBy("position").rangeBetween(-1, -1)
+    attempts = (cars.withColumn("rivals", F.collect_list(F.struct("driver_id", "next_stop")).over(one_ahead))
+                .where(F.col("next_stop") == F.col("lap") + 1)
+                .select(*CAR, F.col("next_stop").alias("stop_lap"), F.explode("rivals").alias("rival"))
+                .where("rival.next_stop > stop_lap AND rival.driver_id != driver_id")
+                .select(*CAR, F.col("rival.driver_id").alias("rival_id"), "stop_lap",
+                        F.col("rival.next_stop").alias("rival_stop_lap"), (F.col("rival.next_stop") + 1).alias("lap")))
+    places = cars.where("stopped = 1").select(*CAR, "lap", "position")
+    return (attempts.join(places.withColumnRenamed("position", "own"), [*CAR, "lap"])
+            .join(places.withColumnsRenamed({"driver_id": "rival_id", "position": "other"}),
+                  ["race_id", "rival_id", "lap"])
             .select(*CAR, "rival_id", "stop_lap", "rival_stop_lap", (F.col("own") < F.col("other")).alias("succeeded")))
 
 

@@ -14,7 +14,7 @@ import pytest
 from paddock.plans.forecasts import final_standings, predict_podiums
 from paddock.plans.laps import close_duels
 from paddock.plans.ratings import driver_rating
-from paddock.plans.strategy import stint_pace
+from paddock.plans.strategy import pit_undercuts, stint_pace
 
 
 def test_ratings_solve_the_equations(spark):
@@ -115,3 +115,13 @@ def test_laps_dealt_by_race_are_shuffled_no_more_than_needed(spark):
     laps, pits = laps.repartition("race_id"), pits.repartition("race_id")
     assert _shuffles(close_duels(laps)) == 1
     assert _shuffles(stint_pace(laps, pits)) == 2
+
+
+def test_laps_that_decide_no_undercut_are_not_shuffled(spark):
+    # Car 2 stops on lap 4 right behind car 1, which stops on lap 6 and comes out behind.
+    laps = spark.createDataFrame([(1, car, lap, car if lap < 7 else 3 - car) for car in (1, 2) for lap in range(1, 40)],
+                                 "race_id bigint, driver_id bigint, lap int, position int")
+    pits = spark.createDataFrame([(1, 2, 4), (1, 1, 6)], "race_id bigint, driver_id bigint, lap int")
+    found = pit_undercuts(pits, laps)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 1, 4, 6, True)]
+    assert "specifiedwindowframe(RangeFrame, -6, -1)" in found._jdf.queryExecution().optimizedPlan().toString()
