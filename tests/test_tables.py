@@ -221,6 +221,21 @@ def test_an_upsert_keeps_rows_whose_first_key_it_does_not_name(spark, scratch):
     assert sorted((r.race, r.lap, r.time) for r in read_table(spark, path).collect()) == sorted((*k, v) for k, v in want.items())
 
 
+def test_a_first_load_shuffles_its_rows_once_and_still_rejects_faulty_keys(spark, scratch, monkeypatch):
+    good = [(1, 7, 1, 5, "2021-03-21", 0), (1, 7, 1, 5, "2021-03-21", 0), (1, 7, 1, 6, "2021-03-28", 0)]
+    for follows in (True, False):
+        for fault in ((1, 7, 1, 8, "2021-03-21", 0), (1, None, 1, 5, "2021-03-21", 0)):
+            with pytest.raises(UpsertKeyError, match="1 (row|conflicting)"):
+                upsert_by_key(spark.createDataFrame([*good, fault], SCHEMA), f"{scratch}/bad", KEYS, "part",
+                              partition_follows_key=follows)
+            assert os.listdir(scratch) == (["good-True"] if not follows else [])
+        with monkeypatch.context() as m:
+            m.setattr(tables, "key_summary", None)   # no scan of its own for the keys
+            upsert_by_key(spark.createDataFrame(good, SCHEMA), f"{scratch}/good-{follows}", KEYS, "part",
+                          partition_follows_key=follows)
+        assert _rows(spark, f"{scratch}/good-{follows}") == [good[2]]
+
+
 def test_independent_steps_run_at_the_same_time():
     meet = threading.Barrier(3, timeout=20)
     assert sorted(side_by_side([meet.wait] * 3)) == [0, 1, 2]
