@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.tables import read_table, replace_groups, withdraw_rows
+from paddock.operators.tables import FEW_KEYS, read_table, replace_groups, withdraw_rows
 from paddock.operators.versions import latest_versions
 from paddock.plans.batches import REFERENCED, SEASON, completed_steps, record_step, refresh_standings
 from paddock.plans.ingest import processed_rows
@@ -86,6 +86,10 @@ def withdraw_entity(source: RawSource, entity: Entity, warehouse: Warehouse, fil
     gone = table.where(F.col("file_date") == file_date).select(*entity.key)
     names = dict(zip(entity.key, entity.raw_key))
     raw = source.all(entity)
+    first = gone.select(F.col(entity.key[0]).alias(entity.raw_key[0])).distinct()
+    if first.count() <= FEW_KEYS:
+        # Most rows share no race or result with the delivery, so they need no shuffle.
+        raw = raw.join(F.broadcast(first), entity.raw_key[0], "left_semi")
     same = reduce(lambda a, b: a & b, [raw[r] == gone[k] for k, r in names.items()])
     before = latest_versions(raw.join(gone, same, "left_semi"), entity.raw_key)
     withdraw_rows(processed_rows(before, entity), warehouse.processed_path(entity.name), file_date,
