@@ -5,6 +5,7 @@ into a cartesian product."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock import jobs
 from paddock.plans.current import current
@@ -47,9 +48,19 @@ def test_no_python_row_udfs_and_no_cartesian_joins(spark, data_dir, name):
 def test_processed_fact_tables_prune_partitions(spark, data_dir, scratch):
     from paddock.plans.ingest import catch_up
     from paddock.plans.warehouse import Warehouse
-    from pyspark.sql import functions as F
 
     wh = Warehouse(spark, scratch)
     catch_up(LandingTables(spark, f"{data_dir}/sf0.001"), LAP_TIMES, wh)
     df = spark.read.parquet(wh.processed_path("lap_times")).where(F.col("race_bucket") == 0)
     assert "PartitionFilters: [isnotnull(race_bucket" in plan(df)
+
+
+def test_a_stored_table_is_asked_for_its_schema_once(spark, data_dir):
+    source, context = LandingTables(spark, f"{data_dir}/sf0.001"), spark.sparkContext
+    context.setJobGroup("reading-deliveries", "")
+    try:
+        rows = [source.delivery(RESULTS, d) for d in ("2021-03-21", "2021-03-28", "2021-04-18")]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("reading-deliveries")) <= 1
+    assert all(r.columns == [*RESULTS.raw_columns, "file_date"] for r in rows)
