@@ -33,6 +33,7 @@ from paddock.operators.tables import (
     replace_groups,
     table_exists,
 )
+from paddock.operators.versions import latest_versions
 from paddock.plans.current import current
 from paddock.plans.ingest import load_entity
 from paddock.plans.marts import (
@@ -155,11 +156,26 @@ def publish_delivered(source: RawSource, warehouse: Warehouse, file_date: str,
                       standings_tables: tuple[str, ...] = PRESENTATION_TABLES[1:]) -> bool:
     """Like ``publish``, for a warehouse without processed tables: current rows are
     taken from the deliveries up to ``file_date``.  ``standings_tables`` are kept too."""
-    return refresh_races(warehouse, touched_races(source, file_date),
-                         *(current(source, e, file_date) for e in (RESULTS, *REFERENCED)),
+    touched = touched_races(source, file_date)
+    return refresh_races(warehouse, touched, current_results(source, file_date, touched),
+                         *(current(source, e, file_date) for e in REFERENCED),
                          standings_tables=standings_tables)
 
 
+def current_results(source: RawSource, file_date: str, races: DataFrame) -> DataFrame:
+    """Current results of some races (``race_id``), and of results that left one of them.
+
+    Only results that a delivery up to ``file_date`` placed in one of the races are sorted by
+    version, not the whole history.
+    """
+    raw = source.upto(RESULTS, file_date)
+    ids = raw.join(races.withColumnRenamed("race_id", "raceId"), "raceId", "left_semi").select(
+        F.col("resultId").alias("_id")).distinct()
+    rows = raw.join(ids, F.col("resultId").eqNullSafe(F.col("_id")), "left_semi")
+    return latest_versions(rows, list(RESULTS.raw_key), few_versions=True).select(
+        *RESULTS.processed_columns(), "file_date")
+
+
 def touched_races(source: RawSource, file_date: str) -> DataFrame:
     """Races of a delivery's results, and those that earlier versions of them named."""
     delivered = source.delivery(RESULTS, file_date).select("resultId").distinct()

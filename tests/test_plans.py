@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock import jobs
+from paddock.plans.batches import current_results
 from paddock.plans.current import current
 from paddock.plans.laps import fastest_lap_per_race
 from paddock.plans.marts import race_results_as_of
@@ -64,3 +65,17 @@ def test_a_stored_table_is_asked_for_its_schema_once(spark, data_dir):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("reading-deliveries")) <= 1
     assert all(r.columns == [*RESULTS.raw_columns, "file_date"] for r in rows)
+
+
+def test_current_results_of_some_races_include_those_that_left_or_have_no_id(spark, scratch):
+    # Results made up for the test: number 2 moves to race 9, number 4 to race 1.
+    rows = [(1, 1, "2021-01-03"), (2, 1, "2021-01-03"), (3, 5, "2021-01-03"), (4, 5, "2021-01-03"), (None, 1, "2021-01-03"),
+            (2, 9, "2021-01-10"), (4, 1, "2021-01-10"), (None, 5, "2021-01-10"), (1, 9, "2021-01-17")]
+    raw = spark.createDataFrame(rows, "resultId long, raceId long, file_date string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RESULTS.raw_schema if f.name not in raw.columns]
+    raw.select("*", *missing).write.parquet(f"{scratch}/raw_results.parquet")
+    source = LandingTables(spark, scratch)
+    races = spark.createDataFrame([(1,)], "race_id long")
+    found = {(r.result_id, r.race_id) for r in current_results(source, "2021-01-10", races).collect()}
+    assert found == {(1, 1), (2, 9), (4, 1), (None, 5)}
+    assert found <= {(r.result_id, r.race_id) for r in current(source, RESULTS, "2021-01-10").collect()}
