@@ -236,6 +236,24 @@ def test_a_first_load_shuffles_its_rows_once_and_still_rejects_faulty_keys(spark
         assert _rows(spark, f"{scratch}/good-{follows}") == [good[2]]
 
 
+def test_later_loads_find_faulty_keys_while_merging_and_leave_a_file_per_partition(spark, scratch, monkeypatch):
+    path = f"{scratch}/t"
+    old = [(race, 7, 1, 5, "2021-03-21", race // 2) for race in range(6)]
+    upsert_by_key(spark.createDataFrame(old, SCHEMA), path, KEYS, "part", partition_follows_key=True)
+    # The stored row of race 1 differs from the source's, which is no conflict: it was loaded before.
+    new = [(1, 7, 1, 6, "2021-03-21", 0), (1, 7, 1, 6, "2021-03-21", 0), (2, 8, 1, 4, "2021-03-28", 1)]
+    for fault in ((2, 8, 1, 9, "2021-03-28", 1), (2, None, 1, 9, "2021-03-28", 1)):
+        with pytest.raises(UpsertKeyError, match="1 (row|conflicting)"):
+            upsert_by_key(spark.createDataFrame([*new, fault], SCHEMA), path, KEYS, "part", partition_follows_key=True)
+        assert _rows(spark, path) == old and os.listdir(scratch) == ["t"]
+    with monkeypatch.context() as m:
+        m.setattr(tables, "key_summary", None)   # no scan of its own for the keys
+        upsert_by_key(spark.createDataFrame(new, SCHEMA).repartition(3), path, KEYS, "part", partition_follows_key=True)
+    assert _rows(spark, path) == sorted([old[0], new[0], *old[2:], new[2]])
+    files = read_table(spark, path).select("part", F.input_file_name().alias("file")).distinct()
+    assert [r["count"] for r in files.groupBy("part").count().collect()] == [1, 1, 1]
+
+
 def test_independent_steps_run_at_the_same_time():
     meet = threading.Barrier(3, timeout=20)
     assert sorted(side_by_side([meet.wait] * 3)) == [0, 1, 2]
